@@ -136,4 +136,4 @@ def predict(features: DataFrame, coefficients: DataFrame, clip_negative: bool =
                            "week_no", "inner")
     raw = F.col("intercept") + dot(F.col("features"), F.col("coefficients"))
     value = F.when(raw < 0, F.lit(0.0)).otherwise(raw) if clip_negative else raw
-    return scored.drop("intercept", "coefficients").withColumn("forecast", value)
+    return scored.withColumn("forecast", value).drop("intercept", "coefficients")
