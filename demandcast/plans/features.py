@@ -367,3 +367,12 @@ FROM flags"""
 
 
 SPINE_COVERAGE_SQL = spine_coverage_sql()
+
+
+def multi_window_features_wide_sql(anchor: dt.date = DEFAULT_ANCHOR) -> str:
+    cols = ", ".join(feat.FEATURES)
+    return (f"SELECT sku_id, flatten(list([{cols}] ORDER BY window_size)) AS features\n"
+            f"FROM ({multi_window_features_sql(anchor)}) mw GROUP BY sku_id")
+
+
+MULTI_WINDOW_FEATURES_WIDE_SQL = multi_window_features_wide_sql()

@@ -26,7 +26,7 @@ from demandcast.operators.cleaning import season_one_hot
 from demandcast.operators.features import FEATURES, WINDOW_WEEKS, wide_features, wide_column_names
 from demandcast.operators.sales import labels_for_anchors, spine_of, strict_spine
 from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span_by_key
-from demandcast.plans.features import build_feature_store, read_feature_store
+from demandcast.plans.features import build_feature_store, multi_window_features_wide_sql, read_feature_store
 from demandcast.session import output_dir
 from demandcast.sources import load_inputs, read_forecast_csv, write_forecast_csv, write_table
 from demandcast.operators.cleaning import type_sales
@@ -328,3 +328,32 @@ def compare_forecast_to_naive(spark: SparkSession, data_dir: str, calendar: Fore
     out = by_week(model_fc, "mse_model").join(by_week(capped, "mse_capped"), "week_no").join(
         by_week(naive, "mse_naive"), "week_no")
     return out.select(F.col("week_no").cast("int"), "mse_model", "mse_capped", "mse_naive")
+
+
+def l2_normalized_features_sql(anchor: dt.date = dt.date(2018, 1, 1)) -> str:
+    return f"""
+SELECT sku_id, DATE '{anchor}' AS anchor,
+       CASE WHEN n > 0 THEN list_transform(features, lambda x: x / n) ELSE features END AS features
+FROM (SELECT sku_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS n
+      FROM ({multi_window_features_wide_sql(anchor)}) w)"""
+
+
+L2_NORMALIZED_FEATURES_SQL = l2_normalized_features_sql()
+
+
+def rolling_origin_dataset_sql(calendar: ForecastCalendar | None = None) -> str:
+    from demandcast.plans.sql import TYPED_SALES_CTE, with_ctes
+    cal = calendar or ForecastCalendar()
+    parts = []
+    for k, anchor in cal.train_anchors().items():
+        end = cal.label_end(anchor)
+        parts.append(with_ctes(TYPED_SALES_CTE) + f"""
+SELECT {k} AS week_no, w.sku_id, DATE '{anchor}' AS anchor,
+       (SELECT COALESCE(SUM(goods_num), 0) FROM sales t WHERE t.sku_id = w.sku_id
+          AND t.data_date >= DATE '{end - days(LABEL_DAYS)}' AND t.data_date < DATE '{end}')::BIGINT AS label,
+       w.features
+FROM ({multi_window_features_wide_sql(anchor)}) w""")
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+ROLLING_ORIGIN_DATASET_SQL = rolling_origin_dataset_sql()

@@ -209,3 +209,7 @@ def sku_weekly_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SKU_WEEKLY_ENVELOPE_SQL = with_ctes(*ENVELOPE_CTES) + "SELECT * FROM envelope"
+
+SKU_WEEKLY_STATS_WIDE_SQL = "WITH w AS (" + SKU_WEEKLY_STATS_SQL + """)
+SELECT sku_id, list(sku_mean ORDER BY bucket_start) AS sku_mean, list(sku_std ORDER BY bucket_start) AS sku_std
+FROM w GROUP BY sku_id"""

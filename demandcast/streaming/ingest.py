@@ -135,3 +135,11 @@ def stream_sku_week_sales(spark: SparkSession, data_dir: str, output: str | None
     """Stream the sale records of ``data_dir`` into weekly units per SKU."""
     table, checkpoint = _folders(spark, "stream_sku_week_sales", output)
     return ingest_sku_week_sales(spark, data_dir, table, checkpoint, file_glob="goodsale*.parquet")
+
+
+# Reference SQL of the weekly totals after the whole input has streamed in.
+STREAM_SKU_WEEK_SALES_SQL = """
+WITH sales AS (SELECT strptime(CAST(data_date AS VARCHAR), '%Y%m%d')::DATE AS d, sku_id, goods_num FROM goodsale)
+SELECT sku_id, CAST(DATE '2017-03-01' + 7 * CAST(floor((d - DATE '2017-03-01') / 7) AS INTEGER) AS DATE) AS week_start,
+       SUM(goods_num)::BIGINT AS goods_num, COUNT(*)::BIGINT AS records
+FROM sales GROUP BY 1, 2"""

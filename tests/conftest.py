@@ -103,7 +103,14 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel_tol: float = 1e-6):
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y, (a, b)
+            assert _close(x, y, rel_tol), (a, b)
+
+
+def _close(x, y, rel_tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel_tol) for p, q in zip(x, y))
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=rel_tol, abs_tol=1e-6)
+    return x == y

@@ -62,3 +62,8 @@ def test_feature_store_restart_keeps_written_anchors(spark, out_dir):
     fresh = features.multi_window_features(spark, d, anchor=anchors[1])
     stored = store.where(F.col("anchor") == anchors[1]).drop("anchor")
     assert fresh.exceptAll(stored.select(fresh.columns)).count() == 0
+
+
+def test_wide_matches_sql(spark):
+    d = scale_dir("sf0.001")
+    assert_same_rows(features.multi_window_features_wide(spark, d), features.MULTI_WINDOW_FEATURES_WIDE_SQL, d)

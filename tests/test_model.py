@@ -102,3 +102,13 @@ def test_weekly_forecast_writes_outputs(spark, out_dir):
     assert capped.count() == spine
     again = forecast.weekly_forecast(spark, d, output=out_dir)
     assert again.count() == spine
+
+
+def test_normalized_matches_sql(spark):
+    d = scale_dir("sf0.001")
+    assert_same_rows(forecast.l2_normalized_features(spark, d), forecast.L2_NORMALIZED_FEATURES_SQL, d)
+
+
+def test_rolling_origin_matches_sql(spark, out_dir):
+    d = scale_dir("sf0.001")
+    assert_same_rows(forecast.rolling_origin_dataset(spark, d, output=out_dir), forecast.ROLLING_ORIGIN_DATASET_SQL, d)

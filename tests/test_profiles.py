@@ -27,3 +27,8 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     d = scale_dir(scale)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_wide_stats_match_sql(spark):
+    d = scale_dir("sf0.001")
+    assert_same_rows(profiles.sku_weekly_stats_wide(spark, d), profiles.SKU_WEEKLY_STATS_WIDE_SQL, d)

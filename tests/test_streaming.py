@@ -84,3 +84,9 @@ def test_weekly_sales_stream_matches_batch(spark, folders):
     batch = ingest.sku_week_partials(read_table(spark, d, "goodsale"))
     assert _same_multiset(totals, batch.select(totals.columns))
     assert _same_multiset(again, totals)
+
+
+def test_registered_weekly_stream_matches_sql(spark, folders):
+    from conftest import assert_same_rows
+    d = scale_dir("sf0.001")
+    assert_same_rows(ingest.stream_sku_week_sales(spark, d, output=folders["table"]), ingest.STREAM_SKU_WEEK_SALES_SQL, d)
