@@ -20,9 +20,10 @@ def _text(c: Column | str) -> Column:
 
 
 def day_key_to_date(c: Column | str) -> Column:
-    """``yyyyMMdd`` integer (or text) to a date; null when it is no valid day."""
-    text = _text(c)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, DAY_KEY_FORMAT))
+    """``yyyyMMdd`` integer key to a date; null when it is no valid day."""
+    key = F.col(c) if isinstance(c, str) else c
+    eight_digits = (key >= 10000101) & (key <= 99991231)
+    return F.when(eight_digits, F.try_to_date(key.cast("string"), DAY_KEY_FORMAT))
 
 
 def valid_day_key(c: Column | str) -> Column:
@@ -46,7 +47,7 @@ def promo_text_to_date(c: Column | str) -> Column:
     ``yyyyMMdd`` and whatever follows (a time of day) is ignored, so
     ``2017-12-05 23:59:59``, ``2017-12-05`` and ``20171205`` give the same day.
     """
-    undashed = F.regexp_replace(_text(c), "-", "")
+    undashed = F.translate(_text(c), "-", "")
     head = F.substring(undashed, 1, 8)
     return F.when(head.rlike(r"^[0-9]{8}$"), F.try_to_date(head, DAY_KEY_FORMAT))
 

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from demandcast.sources.schemas import PRICE_TYPE
 
 
+# Characters stripped from both ends of a price text.
+WHITE_SPACE = " \t\r\n\f\v"
+
+
 def clean_price_text(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    no_commas = F.regexp_replace(col, ",", "")
-    return F.regexp_replace(no_commas, r"^\s+|\s+$", "")
+    return F.trim(F.translate(col, ",", ""), F.lit(WHITE_SPACE))
 
 
 def price_from_text(c: Column | str) -> Column:
     """Price text to ``DECIMAL(18,2)``; null when the text is no number."""
-    text = clean_price_text(c)
-    number = F.when(text != "", text.try_cast("decimal(38,10)"))
+    number = clean_price_text(c).try_cast("decimal(38,10)")
     return F.round(number, 2).try_cast(PRICE_TYPE)
 
 

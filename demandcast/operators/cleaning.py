@@ -23,8 +23,13 @@ def _shown(c: Column) -> Column:
 
 
 def _guarded(table: str, name: str, raw: Column, typed: Column) -> Column:
+    """``typed``, failing the query with the column named where it is null.
+
+    ``coalesce`` evaluates the typed value once and reaches the error only
+    when it is null.
+    """
     message = F.concat(F.lit(f"{table}.{name}: cannot read value '"), _shown(raw), F.lit("'"))
-    return fail_when(typed.isNull(), message, typed).alias(name)
+    return F.coalesce(typed, F.raise_error(message)).alias(name)
 
 
 def type_sales(raw: DataFrame) -> DataFrame:

@@ -60,31 +60,42 @@ def sku_window_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
     """Per window and SKU: record count, unit and price sums, and the SKU's goods.
 
     ``goods_units`` counts only records with a goods id.  A SKU sold under two
-    goods ids in one window fails the query.
+    goods ids in one window fails the query.  The goods id travels as a
+    grouping key, so every aggregation keeps fixed-width buffers and runs as a
+    hash aggregation with a map-side partial step.
     """
     sales = type_sales(within_span_by_key(raw_sales, "data_date", windows))
-    with_goods = F.col("goods_id").isNotNull()
-    partial = tag_blocks(sales, "data_date", windows).groupBy("sku_id", "_phase", "_block").agg(
+    sums = ["n_rows", "units", "price_sum", "list_sum"]
+    partial = tag_blocks(sales, "data_date", windows).groupBy("sku_id", "goods_id", "_phase", "_block").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("goods_num").alias("units"),
-        F.sum("goods_price").alias("price_sum"),
-        F.sum("orginal_shop_price").alias("list_sum"),
-        F.sum(F.when(with_goods, F.col("goods_num"))).alias("goods_units"),
-        F.min("goods_id").alias("goods_lo"), F.max("goods_id").alias("goods_hi"))
-    per_window = expand_blocks(partial, windows).groupBy(*windows.key_names, "sku_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"),
-        F.sum("price_sum").alias("price_sum"), F.sum("list_sum").alias("list_sum"),
-        F.sum("goods_units").alias("goods_units"),
-        F.min("goods_lo").alias("goods_lo"), F.max("goods_hi").alias("goods_hi"))
+        F.sum(_cents("goods_price")).alias("price_sum"),
+        F.sum(_cents("orginal_shop_price")).alias("list_sum"))
+    keys = windows.key_names
+    per_goods = expand_blocks(partial, windows).groupBy(*keys, "sku_id", "goods_id").agg(
+        *[F.sum(c).alias(c) for c in sums])
+    # One row per SKU and goods remains, so the string min and max below run on
+    # compacted rows only; a SKU with two goods ids shows as min != max.
+    with_goods = F.col("goods_id").isNotNull()
+    per_sku = per_goods.groupBy(*keys, "sku_id").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        F.sum(F.when(with_goods, F.col("units"))).alias("goods_units"),
+        F.min("goods_id").alias("_goods_lo"), F.max("goods_id").alias("_goods_hi"))
     message = F.concat(F.lit("goodsale: sku '"), F.col("sku_id"),
                        F.lit("' sold under two goods ids in one window"))
-    goods = fail_when(F.col("goods_lo") != F.col("goods_hi"), message, F.col("goods_lo"))
-    return per_window.withColumn("goods_id", goods).drop("goods_lo", "goods_hi")
+    goods = fail_when(F.col("_goods_lo") != F.col("_goods_hi"), message, F.col("_goods_lo"))
+    return per_sku.withColumn("goods_id", goods).drop("_goods_lo", "_goods_hi")
+
+
+def _cents(price: str) -> Column:
+    """A two-decimal price as whole cents: long sums are exact and much cheaper than decimal ones."""
+    return (F.col(price) * 100).cast("bigint")
 
 
 def sale_means(n_rows: Column, units: Column, price_sum: Column, list_sum: Column) -> list[Column]:
-    price_mean = price_sum.cast("double") / n_rows
-    list_mean = list_sum.cast("double") / n_rows
+    """Means per sale record; ``price_sum`` and ``list_sum`` are in cents."""
+    price_mean = price_sum.cast("double") / 100.0 / n_rows
+    list_mean = list_sum.cast("double") / 100.0 / n_rows
     return [
         (units.cast("double") / n_rows).alias("goods_num_mean"),
         price_mean.alias("goods_price_mean"),
@@ -94,7 +105,10 @@ def sale_means(n_rows: Column, units: Column, price_sum: Column, list_sum: Colum
 
 
 def with_goods_totals(sku_sales: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``goods_total``: units of the SKU's whole goods in the same window."""
+    """Add ``goods_total``: units of the SKU's whole goods in the same window (null without goods).
+
+    A window sum keeps one lineage; a self-join would rebuild the input twice.
+    """
     by_goods = Window.partitionBy(*keys, "goods_id")
     total = F.when(F.col("goods_id").isNotNull(), F.sum("goods_units").over(by_goods))
     return sku_sales.withColumn("goods_total", total)

@@ -20,10 +20,10 @@ def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def _many_values(df: DataFrame, key: str, value: str) -> DataFrame:
-    # Two distinct non-null values exist exactly when min and max differ.
-    return (df.where(F.col(value).isNotNull()).groupBy(key)
-            .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-            .where(F.col("lo") != F.col("hi")).agg(F.count(F.lit(1)).alias("violations")))
+    """Keys with more than one distinct non-null value: distinct pairs first, then a count per key."""
+    pairs = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.lit(1).alias("_one"))
+    return (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .agg(F.count(F.lit(1)).alias("violations")))
 
 
 def _count_rows(df: DataFrame, condition) -> DataFrame:

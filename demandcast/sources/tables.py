@@ -15,20 +15,41 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+# Fact tables whose rows carry per-row typing work; see ``spread_small_scan``.
+FACT_TABLES = frozenset({"goodsale", "goodsdaily"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
                schema: StructType | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.<fmt>`` with the declared schema of ``name``.
 
     Columns are bound by name; extra columns in the files are ignored, so
-    column pruning reaches the scan.
+    column pruning and filters reach the scan.
     """
     schema = schema or RAW_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        return read_csv_table(spark, path, schema)
-    return spark.read.format(fmt).schema(schema).load(path)
+        df = spark.read.schema(schema).parquet(path)
+    elif fmt == "csv":
+        df = read_csv_table(spark, path, schema)
+    else:
+        df = spark.read.format(fmt).schema(schema).load(path)
+    return spread_small_scan(df) if name in FACT_TABLES else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A Parquet row group is never split, so a large table written as a few row
+    groups would otherwise be typed and pre-aggregated by a few tasks.  A scan
+    that already has enough splits, as a large table normally does, is left
+    alone and costs no shuffle.  Filters and column pruning still reach the
+    scan beneath the round-robin exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
