@@ -305,6 +305,19 @@ def weekly_forecast(spark: SparkSession, data_dir: str, calendar: ForecastCalend
     return forecast
 
 
+def weekly_forecast_report(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Run the weekly forecast and return its one-row report.
+
+    ``verify_mse`` is the backtest error; ``raw_mse_sum`` and
+    ``capped_mse_sum`` score the forecast and the capped forecast against the
+    target weeks, each week against its own.
+    """
+    run = _run(spark, data_dir, calendar, output, strict=True)
+    weekly_forecast(spark, data_dir, run.calendar, run.work)
+    return spark.read.json(run.path("report")).select("verify_mse", "raw_mse_sum", "capped_mse_sum")
+
+
 def capped_weekly_forecast(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                            output: str | None = None) -> DataFrame:
     """The weekly forecast with each week capped at the SKU's envelope mean plus two deviations."""
