@@ -16,7 +16,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,21 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 RELATIVE_EIGEN_CUTOFF = 1e-12
 
 
-def l2_normalize(features: Column) -> Column:
-    """Scale an array of doubles to unit Euclidean length; an all-zero array stays zero."""
-    norm = F.sqrt(F.aggregate(features, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(features, lambda x: x / norm)).otherwise(features)
+def with_l2_normalized(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the double array ``source`` scaled to unit Euclidean length.
+
+    An all-zero array stays zero.  MLlib's ``Normalizer`` does the scaling on
+    the JVM in one pass per row; it measured several times faster than
+    either higher-order lambdas or arithmetic unrolled over the positions.
+    """
+    vector_col, scaled_col = f"_{target}_in", f"_{target}_out"
+    vectors = df.withColumn(vector_col, array_to_vector(F.col(source)))
+    scaled = Normalizer(inputCol=vector_col, outputCol=scaled_col, p=2.0).transform(vectors)
+    return scaled.withColumn(target, vector_to_array(F.col(scaled_col))).drop(vector_col, scaled_col)
 
 
 def dot(features: Column, coefficients: Column) -> Column:
+    """Inner product of two double arrays of equal length."""
     products = F.zip_with(features, coefficients, lambda x, b: x * b)
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 

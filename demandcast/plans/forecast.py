@@ -123,7 +123,7 @@ class ForecastRun:
             blocks = read_feature_store(self.spark, store, self.calendar.all_anchors()).join(
                 self.spine, "sku_id", "left_semi")
             wide = wide_features(blocks)
-            wide = wide.withColumn("normalized", model.l2_normalize(F.col("features")))
+            wide = model.with_l2_normalized(wide, "features", "normalized")
             write_table(wide, self.path("wide"), partition_by=["anchor"])
             self._wide_ready = True
         out = self.spark.read.parquet(self.path("wide")).withColumn("anchor", F.col("anchor").cast("date"))
@@ -205,7 +205,8 @@ def l2_normalized_features(spark: SparkSession, data_dir: str, anchor: dt.date =
     from demandcast.plans.features import multi_window_features
     blocks = multi_window_features(spark, data_dir, anchor).withColumn("anchor", F.lit(anchor))
     wide = wide_features(blocks)
-    return wide.select("sku_id", "anchor", model.l2_normalize(F.col("features")).alias("features"))
+    normalized = model.with_l2_normalized(wide, "features", "normalized")
+    return normalized.select("sku_id", "anchor", F.col("normalized").alias("features"))
 
 
 def fit_weekly_models(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,

@@ -27,7 +27,7 @@ def test_min_norm_solve_matches_lstsq_on_singular_system():
 
 def test_l2_normalize_rows(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],), ([-2.0, 0.0],)], "f array<double>")
-    got = [r["n"] for r in df.select(model.l2_normalize(F.col("f")).alias("n")).collect()]
+    got = [r["n"] for r in model.with_l2_normalized(df, "f", "n").collect()]
     assert got == [[0.6, 0.8], [0.0, 0.0], [-1.0, 0.0]]
 
 
