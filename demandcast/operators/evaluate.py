@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WEEK_COLUMNS = [f"week{k}" for k in range(1, 6)]
@@ -10,16 +10,22 @@ WEEK_COLUMNS = [f"week{k}" for k in range(1, 6)]
 CAP_SIGMAS = 2.0
 
 
+def capped(value: Column, sigmas: float = CAP_SIGMAS) -> Column:
+    """``value`` lowered to ``sku_week_mean + sigmas * sku_week_std`` where it is above.
+
+    Reads the envelope columns of the row; without them the value is unchanged.
+    """
+    cap = F.col("sku_week_mean") + sigmas * F.col("sku_week_std")
+    return F.when(cap.isNotNull() & (value > cap), cap).otherwise(value).cast("double")
+
+
 def cap_wide_forecast(forecast: DataFrame, envelope: DataFrame, sigmas: float = CAP_SIGMAS) -> DataFrame:
     """Cap every ``weekK`` at ``sku_week_mean + sigmas * sku_week_std``.
 
     A SKU without an envelope row is unchanged and a null forecast stays null.
     """
     joined = forecast.join(envelope.select("sku_id", "sku_week_mean", "sku_week_std"), "sku_id", "left")
-    cap = F.col("sku_week_mean") + sigmas * F.col("sku_week_std")
-    capped = [F.when(cap.isNotNull() & (F.col(w) > cap), cap).otherwise(F.col(w)).cast("double").alias(w)
-              for w in WEEK_COLUMNS]
-    return joined.select("sku_id", *capped)
+    return joined.select("sku_id", *[capped(F.col(w), sigmas).alias(w) for w in WEEK_COLUMNS])
 
 
 def to_long(wide: DataFrame, value: str = "forecast") -> DataFrame:

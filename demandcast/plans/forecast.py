@@ -266,6 +266,24 @@ def backtest_reference_mode(spark: SparkSession, data_dir: str, calendar: Foreca
     return weeks.agg(F.sum("mse").alias("verify_mse"))
 
 
+def backtest_errors_by_sku(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Per spine SKU and output week of the backtest: actual units, the model forecast and its capped value.
+
+    Rows are scored at the verification anchors with the model of their
+    week, as in ``backtest_by_week``, so averaging the squared errors of a
+    week gives its backtest MSE; the capped column shows what the envelope
+    cap of the final forecast would have done to each backtest forecast.
+    """
+    run = _run(spark, data_dir, calendar, output)
+    scored = run.scored("verify").select("sku_id", "week_no", "anchor", "label", "forecast")
+    envelope = _envelope(run).select("sku_id", "sku_week_mean", "sku_week_std")
+    out = scored.join(envelope, "sku_id", "left")
+    return out.select("sku_id", F.col("week_no").cast("int").alias("week_no"), "anchor",
+                      F.col("label").cast("bigint").alias("actual"), "forecast",
+                      evaluate.capped(F.col("forecast")).alias("capped"))
+
+
 def _target_actuals(run: ForecastRun) -> DataFrame:
     return weekly_units_wide(run.inputs.goodsale, run.spine, run.calendar.target_weeks())
 

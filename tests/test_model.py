@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, scale_dir
 from demandcast.operators import model
-from demandcast.plans import forecast
+from demandcast.plans import forecast, profiles
 
 
 def test_min_norm_solve_matches_lstsq_on_singular_system():
@@ -88,6 +88,24 @@ def test_backtest_laws(spark, run_sf001):
     assert all(r["forecast_mean"] >= 0 for r in by_week)
 
 
+def test_backtest_errors_by_sku_agree_with_backtest_and_cap(spark, run_sf001):
+    d, work = run_sf001.data_dir, run_sf001.work
+    rows = forecast.backtest_errors_by_sku(spark, d, output=work).toPandas()
+    spine = run_sf001.spine.count()
+    assert len(rows) == 5 * spine
+    assert not rows.duplicated(["sku_id", "week_no"]).any()
+    by_week = {r["week_no"]: r["mse"] for r in forecast.backtest_by_week(spark, d, output=work).collect()}
+    for k, part in rows.groupby("week_no"):
+        mse = float(np.mean((part["actual"] - part["forecast"]) ** 2))
+        assert math.isclose(mse, by_week[int(k)], rel_tol=1e-9, abs_tol=1e-12)
+    envelope = profiles.sku_weekly_envelope(spark, d).toPandas().set_index("sku_id")
+    joined = rows.join(envelope, on="sku_id")
+    cap = joined["sku_week_mean"] + 2.0 * joined["sku_week_std"]
+    want = np.where(cap.notna() & (joined["forecast"] > cap), cap, joined["forecast"])
+    assert np.allclose(joined["capped"].to_numpy(), want, rtol=1e-12, atol=1e-12)
+    assert (rows["capped"] <= rows["forecast"] + 1e-12).all()
+
+
 def test_weekly_forecast_writes_outputs(spark, out_dir):
     d = scale_dir("sf0.001")
     fc = forecast.weekly_forecast(spark, d, output=out_dir)
