@@ -175,6 +175,32 @@ def feature_store_all_anchors(spark: SparkSession, data_dir: str, output: str |
     return read_feature_store(spark, path, cal.all_anchors())
 
 
+def feature_drift_by_anchor(spark: SparkSession, data_dir: str, output: str | None = None,
+                            calendar: ForecastCalendar | None = None) -> DataFrame:
+    """Per anchor, window size and feature: row count, mean and share of zeros over the spine.
+
+    A monitoring view of the feature store: an anchor whose inputs are
+    missing or shifted shows as a jump in a feature's mean or zero share
+    against its neighbours.  All 26 features are aggregated in one grouped
+    pass with map-side partial sums (only ``anchors x window sizes`` groups),
+    and only that small result is turned into one row per feature.
+    """
+    store = feature_store_all_anchors(spark, data_dir, output, calendar)
+    keys = ["anchor", "window_size"]
+    sums = store.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.avg(c).alias(f"mean__{c}") for c in feat.FEATURES],
+        *[F.avg(F.when(F.col(c) == 0, 1.0).otherwise(0.0)).alias(f"zero__{c}") for c in feat.FEATURES])
+    per_feature = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(i).alias("position"),
+                 F.col(f"mean__{c}").alias("mean"), F.col(f"zero__{c}").alias("zero_share"))
+        for i, c in enumerate(feat.FEATURES, start=1)]))
+    long = sums.select(*keys, "row_count", per_feature.alias("_f"))
+    return long.select("anchor", "window_size", F.col("_f.feature").alias("feature"),
+                       F.col("_f.position").alias("position"), "row_count",
+                       F.col("_f.mean").alias("mean"), F.col("_f.zero_share").alias("zero_share"))
+
+
 def spine_coverage(spark: SparkSession, data_dir: str, anchor: dt.date = DEFAULT_ANCHOR,
                    weeks: int = DEFAULT_WEEKS) -> DataFrame:
     """Counts of spine SKUs with sales, and of those with promotions, traffic and buyers, in one window."""

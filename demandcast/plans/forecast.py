@@ -344,6 +344,27 @@ def capped_weekly_forecast(spark: SparkSession, data_dir: str, calendar: Forecas
     return evaluate.cap_wide_forecast(run.forecast_wide(), _envelope(run))
 
 
+def sku_cap_hits(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                 output: str | None = None) -> DataFrame:
+    """Per output week: spine SKUs forecast, how many the envelope cap lowers and the units it removes.
+
+    Shows how hard the cap of the final forecast cuts: a week where the cap
+    lowers many SKUs or removes many units points at a model that
+    overshoots the SKUs' sales history.
+    """
+    run = _run(spark, data_dir, calendar, output)
+    envelope = _envelope(run).select("sku_id", "sku_week_mean", "sku_week_std")
+    rows = run.predictions().join(envelope, "sku_id", "left").withColumn(
+        "capped", evaluate.capped(F.col("forecast")))
+    cut = F.col("forecast") - F.col("capped")
+    return rows.groupBy("week_no").agg(
+        F.count(F.lit(1)).alias("sku_count"),
+        F.count(F.when(cut > 0, 1)).alias("capped_skus"),
+        F.sum(cut).alias("units_removed"),
+        F.sum("forecast").alias("forecast_units")).select(
+        F.col("week_no").cast("int").alias("week_no"), "sku_count", "capped_skus", "units_removed", "forecast_units")
+
+
 def compare_forecast_to_naive(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                               output: str | None = None) -> DataFrame:
     """Per output week: MSE of the model, capped and same-weeks-last-year forecasts against actual units."""

@@ -67,3 +67,19 @@ def test_feature_store_restart_keeps_written_anchors(spark, out_dir):
 def test_wide_matches_sql(spark):
     d = scale_dir("sf0.001")
     assert_same_rows(features.multi_window_features_wide(spark, d), features.MULTI_WINDOW_FEATURES_WIDE_SQL, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_feature_drift_matches_store_rows(spark, out_dir, scale):
+    d = scale_dir(scale)
+    drift = features.feature_drift_by_anchor(spark, d, output=out_dir).toPandas()
+    store = features.read_feature_store(spark, out_dir).toPandas()
+    spine = spark.read.parquet(f"{d}/submit_example.parquet").select("sku_id").distinct().count()
+    assert len(drift) == 11 * 4 * len(FEATURES)
+    assert (drift["row_count"] == spine).all()
+    for (anchor, window_size), part in store.groupby(["anchor", "window_size"]):
+        got = drift[(drift["anchor"] == anchor) & (drift["window_size"] == window_size)].set_index("feature")
+        for position, name in enumerate(FEATURES, start=1):
+            assert got.loc[name, "position"] == position
+            assert got.loc[name, "mean"] == pytest.approx(part[name].mean(), rel=1e-9, abs=1e-12)
+            assert got.loc[name, "zero_share"] == pytest.approx((part[name] == 0).mean(), rel=1e-9, abs=1e-12)

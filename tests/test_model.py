@@ -106,6 +106,23 @@ def test_backtest_errors_by_sku_agree_with_backtest_and_cap(spark, run_sf001):
     assert (rows["capped"] <= rows["forecast"] + 1e-12).all()
 
 
+def test_sku_cap_hits_counts_lowered_forecasts(spark, run_sf001):
+    d, work = run_sf001.data_dir, run_sf001.work
+    got = {r["week_no"]: r for r in forecast.sku_cap_hits(spark, d, output=work).collect()}
+    pred = run_sf001.predictions().toPandas()
+    envelope = profiles.sku_weekly_envelope(spark, d).toPandas().set_index("sku_id")
+    joined = pred.join(envelope, on="sku_id")
+    cap = joined["sku_week_mean"] + 2.0 * joined["sku_week_std"]
+    joined["cut"] = np.where(cap.notna() & (joined["forecast"] > cap), joined["forecast"] - cap, 0.0)
+    assert sorted(got) == [1, 2, 3, 4, 5]
+    for k, part in joined.groupby("week_no"):
+        row = got[int(k)]
+        assert row["sku_count"] == len(part) == run_sf001.spine.count()
+        assert row["capped_skus"] == int((part["cut"] > 0).sum())
+        assert row["units_removed"] == pytest.approx(part["cut"].sum(), rel=1e-9, abs=1e-9)
+        assert row["forecast_units"] == pytest.approx(part["forecast"].sum(), rel=1e-9)
+
+
 def test_weekly_forecast_writes_outputs(spark, out_dir):
     d = scale_dir("sf0.001")
     fc = forecast.weekly_forecast(spark, d, output=out_dir)
