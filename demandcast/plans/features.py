@@ -170,7 +170,7 @@ def feature_store_all_anchors(spark: SparkSession, data_dir: str, output: str |
                               calendar: ForecastCalendar | None = None) -> DataFrame:
     """Build and store the feature blocks of every calendar anchor; returns the stored rows."""
     cal = calendar or ForecastCalendar()
-    path = output_dir(spark, "feature_store", output)
+    path = output_dir(spark, "feature_store", output, data_dir)
     build_feature_store(spark, data_dir, path, cal.all_anchors())
     return read_feature_store(spark, path, cal.all_anchors())
 

@@ -102,7 +102,7 @@ class ForecastRun:
     _wide_ready: bool = False
 
     def __post_init__(self):
-        self.work = output_dir(self.spark, "forecast_run", self.work)
+        self.work = output_dir(self.spark, "forecast_run", self.work, self.data_dir)
         self.inputs = load_inputs(self.spark, self.data_dir)
         self.spine = (strict_spine if self.strict else spine_of)(self.inputs.submit_example)
         self._models: dict[int, DataFrame] = {}

@@ -27,7 +27,7 @@ def correct_goodsale(spark: SparkSession, data_dir: str, output: str | None = No
     """
     raw = read_table(spark, data_dir, "goodsale")
     typed = cleaning.correct_sales(raw)
-    path = os.path.join(output_dir(spark, "correct_goodsale", output), "goodsale")
+    path = os.path.join(output_dir(spark, "correct_goodsale", output, data_dir), "goodsale")
     write_table(typed, path)
     return spark.read.parquet(path)
 
@@ -61,7 +61,7 @@ def subset_to_spine(spark: SparkSession, data_dir: str, output: str | None = Non
     inp = load_inputs(spark, data_dir)
     parts = subset.subset_to_spine(inp.submit_example, inp.goods_sku_relation, inp.goodsale,
                                    inp.goodsdaily, inp.goodsinfo, inp.goods_promote)
-    return _write_counts(spark, parts, output_dir(spark, "subset_to_spine", output))
+    return _write_counts(spark, parts, output_dir(spark, "subset_to_spine", output, data_dir))
 
 
 _SUBSET_COUNTS = """
@@ -88,7 +88,7 @@ def prepare_inputs(spark: SparkSession, data_dir: str, output: str | None = None
     promos = cleaning.normalize_promotions(inp.goods_promote)
     parts = subset.subset_to_spine(inp.submit_example, inp.goods_sku_relation, sales,
                                    inp.goodsdaily, inp.goodsinfo, promos)
-    return _write_counts(spark, parts, output_dir(spark, "prepare_inputs", output))
+    return _write_counts(spark, parts, output_dir(spark, "prepare_inputs", output, data_dir))
 
 
 PREPARE_INPUTS_SQL = SUBSET_TO_SPINE_SQL

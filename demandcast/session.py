@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,16 +60,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def output_dir(spark: SparkSession, job: str, explicit: str | None = None) -> str:
+def output_dir(spark: SparkSession, job: str, explicit: str | None = None, source: str | None = None) -> str:
     """Where a job writes its tables.
 
-    An explicit path wins; then ``spark.demandcast.outputDir``; otherwise a
-    fresh folder for this run under the shared checkpoint folder.
+    An explicit path wins; then a folder under ``spark.demandcast.outputDir``
+    named for the job and its input folder ``source``, so a rerun over the
+    same inputs finds its stored features and stream checkpoints again while
+    a run over other inputs never resumes from them; otherwise a fresh folder
+    for this run under the shared checkpoint folder.
     """
     if explicit:
         return explicit
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if base:
-        return os.path.join(base, job)
+        if source is None:
+            return os.path.join(base, job)
+        digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        return os.path.join(base, f"{job}-{digest}")
     root = checkpoint_dir(spark)
     return f"{root.rstrip('/')}/demandcast-output/{job}-{uuid.uuid4().hex[:12]}"

@@ -114,26 +114,26 @@ def ingest_sku_week_sales(spark: SparkSession, source: str, table: str, checkpoi
     return read_totals(spark, table, WEEK_KEYS, WEEK_SUMS)
 
 
-def _folders(spark: SparkSession, job: str, output: str | None) -> tuple[str, str]:
-    base = output_dir(spark, job, output)
+def _folders(spark: SparkSession, job: str, output: str | None, data_dir: str) -> tuple[str, str]:
+    base = output_dir(spark, job, output, data_dir)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 
 def stream_correct_goodsale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into the corrected sales table."""
-    table, checkpoint = _folders(spark, "stream_correct_goodsale", output)
+    table, checkpoint = _folders(spark, "stream_correct_goodsale", output, data_dir)
     return ingest_corrected_sales(spark, data_dir, table, checkpoint, file_glob="goodsale*.parquet")
 
 
 def stream_goods_daily_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the traffic rows of ``data_dir`` into per-goods daily totals."""
-    table, checkpoint = _folders(spark, "stream_goods_daily_traffic", output)
+    table, checkpoint = _folders(spark, "stream_goods_daily_traffic", output, data_dir)
     return ingest_goods_daily_traffic(spark, data_dir, table, checkpoint, file_glob="goodsdaily*.parquet")
 
 
 def stream_sku_week_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into weekly units per SKU."""
-    table, checkpoint = _folders(spark, "stream_sku_week_sales", output)
+    table, checkpoint = _folders(spark, "stream_sku_week_sales", output, data_dir)
     return ingest_sku_week_sales(spark, data_dir, table, checkpoint, file_glob="goodsale*.parquet")
 
 

@@ -83,3 +83,18 @@ def test_feature_drift_matches_store_rows(spark, out_dir, scale):
             assert got.loc[name, "position"] == position
             assert got.loc[name, "mean"] == pytest.approx(part[name].mean(), rel=1e-9, abs=1e-12)
             assert got.loc[name, "zero_share"] == pytest.approx((part[name] == 0).mean(), rel=1e-9, abs=1e-12)
+
+
+def test_default_folders_are_kept_apart_per_input(spark, out_dir):
+    from demandcast.session import OUTPUT_DIR_CONF, output_dir
+    spark.conf.set(OUTPUT_DIR_CONF, out_dir)
+    try:
+        small, odd = scale_dir("sf0.001"), scale_dir("odd")
+        assert output_dir(spark, "feature_store", None, small) == output_dir(spark, "feature_store", None, small + "/")
+        assert output_dir(spark, "feature_store", None, small) != output_dir(spark, "feature_store", None, odd)
+        assert output_dir(spark, "feature_store", "/explicit", small) == "/explicit"
+        for d in (small, odd):
+            spine = spark.read.parquet(f"{d}/submit_example.parquet").select("sku_id").distinct().count()
+            assert features.feature_store_all_anchors(spark, d).count() == spine * 11 * 4
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
