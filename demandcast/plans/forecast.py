@@ -105,7 +105,7 @@ class ForecastRun:
         self.work = output_dir(self.spark, "forecast_run", self.work, self.data_dir)
         self.inputs = load_inputs(self.spark, self.data_dir)
         self.spine = (strict_spine if self.strict else spine_of)(self.inputs.submit_example)
-        self._models: dict[int, DataFrame] = {}
+        self._fitted_leads: set[int] = set()
 
     def path(self, name: str) -> str:
         return os.path.join(self.work, name)
@@ -153,16 +153,20 @@ class ForecastRun:
                                "features", "normalized")
 
     def models(self, lead_days: int | None = None) -> DataFrame:
-        """The fitted coefficient table, one row per output week, written once per label lead."""
+        """The fitted coefficient table, one row per output week, written once per label lead.
+
+        The table is read afresh on every call: another run over the same
+        folder may have rewritten it, and a kept file listing would go stale.
+        """
         lead = self.calendar.lead_days if lead_days is None else lead_days
-        if lead not in self._models:
+        path = self.path(f"models_lead{lead}")
+        if lead not in self._fitted_leads:
             train = self.examples("train", lead).select(
                 "week_no", "label", F.col("normalized").alias("features"))
             fitted = model.fit_weekly_models(train, N_FEATURES)
-            path = self.path(f"models_lead{lead}")
             write_table(model.models_frame(self.spark, fitted), path)
-            self._models[lead] = self.spark.read.parquet(path)
-        return self._models[lead]
+            self._fitted_leads.add(lead)
+        return self.spark.read.parquet(path)
 
     def scored(self, role: str, lead_days: int | None = None, model_week: int | None = None) -> DataFrame:
         """Clipped forecasts and labels at the role's anchors.

@@ -147,3 +147,12 @@ def test_normalized_matches_sql(spark):
 def test_rolling_origin_matches_sql(spark, out_dir):
     d = scale_dir("sf0.001")
     assert_same_rows(forecast.rolling_origin_dataset(spark, d, output=out_dir), forecast.ROLLING_ORIGIN_DATASET_SQL, d)
+
+
+def test_runs_sharing_a_folder_do_not_break_each_other(spark, out_dir):
+    d = scale_dir("sf0.001")
+    first = forecast.ForecastRun(spark, d, work=out_dir)
+    before = first.predictions().count()
+    second = forecast.ForecastRun(spark, d, work=out_dir)
+    second.models()
+    assert first.predictions().count() == before == second.spine.count() * 5
