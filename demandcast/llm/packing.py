@@ -24,6 +24,8 @@ REMEMBERED = 1 << 18
 STEP = 4
 #: The plan is good enough once no pattern could save more than this share of a sequence.
 GAP = 0.001
+#: Exchanges of patterns without progress after which the plan is taken as it is.
+PATIENCE = 200
 #: Weight of the fair prices in the search for patterns.
 SMOOTH = 0.8
 
@@ -66,7 +68,7 @@ def plan_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> list[t
     ``demand[w]`` pieces have width w (0 to ``capacity``).  Column generation
     solves the linear program that covers the demand with fewest sequences: a
     knapsack over widths, priced by the program's duals, gives the pattern that
-    helps most, until none saves more than ``gap`` or the padding is below it.  The whole parts of the
+    helps most, until none saves more than ``gap``, the padding is below it, or progress ends.  The whole parts of the
     solution are used as they are; the few pieces left over, at most one
     pattern's worth for each width, are packed longest first.
 
@@ -80,10 +82,12 @@ def plan_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> list[t
     # Each greedy pattern uses up at least one width, so with single-width columns for others used up
     # at the same time these patterns are a basis.
     columns, used = np.diag(capacity // widths).astype(float), np.zeros(len(widths))
+    inverse, fair = np.diag(1 / np.diag(columns)), widths / capacity
     for counts, times, spent in _longest_first(widths, left, capacity, whole=False):
         columns[:, spent], used[spent] = counts, times
-    inverse, fair = np.linalg.inv(columns), widths / capacity
-    while used.sum() > (1 + gap) * (left @ fair):
+        _exchange(inverse, inverse @ counts, spent)
+    least, idle = used.sum(), 0
+    while used.sum() > (1 + gap) * (left @ fair) and idle < PATIENCE:
         prices = inverse.sum(axis=0)
         # Early duals swing widely; prices drawn towards a width's fair share find patterns that last.
         pattern = _best_pattern(widths, SMOOTH * fair + (1 - SMOOTH) * prices, capacity)
@@ -95,12 +99,13 @@ def plan_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> list[t
         ratios = np.where(entering > 1e-9, used / np.where(entering > 1e-9, entering, 1), np.inf)
         out = int(np.argmin(ratios))
         columns[:, out] = pattern
-        row = inverse[out] / entering[out]
-        inverse -= np.outer(entering, row)
-        inverse[out] = row
+        _exchange(inverse, entering, out)
         step = ratios[out]
         used = np.maximum(used - step * entering, 0)
         used[out] = step
+        idle += 1
+        if used.sum() < (1 - gap / 10) * least:
+            least, idle = used.sum(), 0
     for counts, times in zip(columns.T.astype(int), np.floor(used + 1e-6).astype(int)):
         times = min(int(times), int((left[counts > 0] // counts[counts > 0]).min()))
         if times > 0:
@@ -109,6 +114,13 @@ def plan_patterns(demand: np.ndarray, capacity: int, gap: float = GAP) -> list[t
     return plan + [(np.repeat(widths, counts), times) for counts, times, _ in _longest_first(widths, left, capacity)]
 
 
+def _exchange(inverse: np.ndarray, entering: np.ndarray, out: int) -> None:
+    """Update a basis' inverse for a new column, given in terms of the old basis, in place of column ``out``."""
+    row = inverse[out] / entering[out]
+    inverse -= np.outer(entering, row)
+    inverse[out] = row
+
+
 def _longest_first(widths: np.ndarray, demand: np.ndarray, capacity: int,
                    whole: bool = True) -> Iterator[tuple[np.ndarray, float, int]]:
     """Cover ``demand`` with patterns that take the longest pieces that fit.
