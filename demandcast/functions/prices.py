@@ -24,8 +24,7 @@ def clean_price_text(c: Column | str) -> Column:
 
 def price_from_text(c: Column | str) -> Column:
     """Price text to ``DECIMAL(18,2)``; null when the text is no number."""
-    number = clean_price_text(c).try_cast("decimal(38,10)")
-    return F.round(number, 2).try_cast(PRICE_TYPE)
+    return clean_price_text(c).try_cast(PRICE_TYPE)
 
 
 def valid_price_text(c: Column | str) -> Column:

@@ -1,31 +1,28 @@
 """Row normalisation, one least-squares model per output week, and prediction.
 
-The fit is distributed: two passes over the training rows compute, per
-output week, the feature means and then the *centred* cross-product sums
-``sum((x - mean)(x - mean)^T)`` and ``sum((x - mean)(y - mean_y))``.  Each
-task folds its rows into one fixed-size partial with NumPy and Spark adds
-the partials.  Only these sums, whose size depends on the number of features
-and not on the data, reach the driver, which solves the normal equations for
-the minimum-norm least-squares slopes through an eigendecomposition.  The
-features are linearly dependent (``total_click`` is the sum of three other
-features), so the system is singular and a plain solve would not do.
+The fit is distributed and reads the training rows once.  Each task folds
+its rows into one triangular QR factor per output week, factors are combined in
+two steps, and the last factor, whose size depends on the number of features and
+not on the data, gives the minimum-norm slopes.  The features are linearly
+dependent (``total_click`` is the sum of three others); unlike cross-product
+sums, the factors keep the small directions that tell which ones are.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-# Eigenvalues below this fraction of the largest are treated as exact zeros.
-RELATIVE_EIGEN_CUTOFF = 1e-12
-
 
 def with_l2_normalized(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: the double array ``source`` scaled to unit Euclidean length.
@@ -66,69 +63,73 @@ COEFFICIENT_SCHEMA = StructType([
 ])
 
 
-def _centred_partials(means: dict[int, tuple[np.ndarray, float]], n_features: int):
-    """A ``mapInPandas`` function folding each task's rows into centred cross-product sums."""
+# Factors of one week that are combined at a time.
+COMBINED = 64
+
+
+def _factor(rows: np.ndarray) -> list[float]:
+    """The triangular factor of ``rows``, padded to a square and flattened."""
+    factor = np.linalg.qr(rows, mode="r")
+    square = np.zeros((rows.shape[1], rows.shape[1]))
+    square[:len(factor)] = factor
+    return square.ravel().tolist()
+
+
+def _factor_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold a task's rows ``[1, features, label]`` into one factor per week."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for week_no, part in batch.groupby("week_no"):
+            x = np.vstack(part["features"].to_numpy())
+            rows = np.column_stack([np.ones(len(x)), x, part["label"].to_numpy(dtype=float)])
+            if week_no in held:
+                rows = np.vstack([held[week_no], rows])
+            held[week_no] = np.reshape(_factor(rows), (rows.shape[1],) * 2)
+    if held:
+        yield pd.DataFrame({"week_no": list(held), "part": TaskContext.get().partitionId(),
+                            "factor": [f.ravel().tolist() for f in held.values()]})
+
 
-    def fold(batches):
-        import pandas as pd
-        acc: dict[int, np.ndarray] = {}
-        width = n_features * n_features + n_features + 1
-        for pdf in batches:
-            for week_no, part in pdf.groupby("week_no"):
-                mu, y_mu = means[int(week_no)]
-                x = np.vstack(part["features"].to_numpy()).astype(np.float64) - mu
-                y = part["label"].to_numpy(dtype=np.float64) - y_mu
-                flat = np.concatenate([(x.T @ x).ravel(), x.T @ y, [y @ y]])
-                acc[int(week_no)] = acc.get(int(week_no), np.zeros(width)) + flat
-        if acc:
-            yield pd.DataFrame({"week_no": list(acc), "partial": [v.tolist() for v in acc.values()]})
+def _stack(factors: pd.Series) -> np.ndarray:
+    width = math.isqrt(len(factors.iloc[0]))
+    return np.vstack([np.reshape(f, (width, width)) for f in factors])
 
-    return fold
+
+def _combine(group: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"week_no": group["week_no"][:1], "factor": [_factor(_stack(group["factor"]))]})
+
+
+def _solve(group: pd.DataFrame) -> pd.DataFrame:
+    """The smallest-norm slopes of a week.
+
+    Below the row of the constant, the factor is that of the centred features
+    and label, so their least-squares problem is the one of the small triangle.
+    """
+    factor = np.reshape(_factor(_stack(group["factor"])), (math.isqrt(len(group["factor"].iloc[0])),) * 2)
+    count = int(round(factor[0, 0] ** 2))
+    means = factor[0, 1:] / factor[0, 0]
+    precision = np.finfo(float).eps * max(count, len(means) - 1)
+    slopes, _, rank, _ = np.linalg.lstsq(factor[1:-1, 1:-1], factor[1:-1, -1], rcond=precision)
+    return pd.DataFrame({"week_no": group["week_no"][:1], "intercept": float(means[-1] - means[:-1] @ slopes),
+                         "coefficients": [slopes.tolist()], "row_count": count, "label_mean": float(means[-1]),
+                         "rank": int(rank)})
 
 
 def fit_weekly_models(train: DataFrame, n_features: int) -> list[WeeklyModel]:
     """Least-squares fit with intercept of ``label`` on ``features``, one model per ``week_no``.
 
-    ``train`` holds ``week_no INT, label (numeric), features ARRAY<DOUBLE>``.
-    The slopes are the smallest-norm solution on centred features and the
-    intercept is ``mean(label) - mean(features) . slopes``.
+    ``train`` holds ``week_no INT, label (numeric), features ARRAY<DOUBLE>`` of
+    ``n_features`` numbers.  The slopes are the smallest-norm solution on centred
+    features and the intercept is ``mean(label) - mean(features) . slopes``.
     """
     rows = train.select(F.col("week_no").cast("int").alias("week_no"),
                         F.col("label").cast("double").alias("label"), "features")
-    first = rows.groupBy("week_no").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("label").alias("y_mean"),
-        Summarizer.mean(array_to_vector("features")).alias("x_mean")).collect()
-    means = {r["week_no"]: (r["x_mean"].toArray(), float(r["y_mean"])) for r in first}
-    counts = {r["week_no"]: int(r["n"]) for r in first}
-    partial_schema = StructType([StructField("week_no", IntegerType()),
-                                 StructField("partial", ArrayType(DoubleType()))])
-    partials = rows.mapInPandas(_centred_partials(means, n_features), partial_schema)
-    sums = partials.groupBy("week_no").agg(
-        Summarizer.sum(array_to_vector("partial")).alias("total")).collect()
-    models = []
-    p = n_features
-    for r in sums:
-        k = r["week_no"]
-        total = r["total"].toArray()
-        gram = total[: p * p].reshape(p, p)
-        cross = total[p * p: p * p + p]
-        slopes, rank = min_norm_solve(gram, cross)
-        mu, y_mu = means[k]
-        models.append(WeeklyModel(k, float(y_mu - mu @ slopes), tuple(float(b) for b in slopes),
-                                  counts[k], y_mu, rank))
-    return sorted(models, key=lambda m: m.week_no)
-
-
-def min_norm_solve(gram: np.ndarray, cross: np.ndarray) -> tuple[np.ndarray, int]:
-    """Smallest-norm ``b`` minimising ``|X b - y|`` given ``X^T X`` and ``X^T y``."""
-    sym = (gram + gram.T) / 2.0
-    values, vectors = np.linalg.eigh(sym)
-    top = values.max() if values.size else 0.0
-    if top <= 0:
-        return np.zeros(gram.shape[0]), 0
-    keep = values > top * RELATIVE_EIGEN_CUTOFF
-    v = vectors[:, keep]
-    return v @ ((v.T @ cross) / values[keep]), int(keep.sum())
+    factors = rows.mapInPandas(_factor_task, "week_no int, part int, factor array<double>")
+    combined = (factors.groupBy("week_no", F.floor(F.col("part") / COMBINED).alias("part"))
+                .applyInPandas(_combine, "week_no int, factor array<double>"))
+    solved = combined.groupBy("week_no").applyInPandas(_solve, COEFFICIENT_SCHEMA).orderBy("week_no").collect()
+    return [WeeklyModel(r["week_no"], r["intercept"], tuple(r["coefficients"]), r["row_count"], r["label_mean"], r["rank"])
+            for r in solved]
 
 
 def models_frame(spark: SparkSession, models: list[WeeklyModel]) -> DataFrame:

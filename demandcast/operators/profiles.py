@@ -91,11 +91,13 @@ def weekly_selling_skus(raw_sales: DataFrame, rsd: float = 0.01, origin: dt.date
 
 
 def _sku_bucket_stats(raw_sales: DataFrame, spine: DataFrame, origin: dt.date, n_buckets: int) -> DataFrame:
-    sales = bucketed_sales(raw_sales, origin, n_buckets).join(spine, "sku_id", "left_semi")
-    return sales.groupBy("sku_id", "bucket_no").agg(
+    # Joined after the aggregation, and not as a semi-join, which Spark would move below it: a best
+    # seller's records are so folded where they are read.
+    return bucketed_sales(raw_sales, origin, n_buckets).groupBy("sku_id", "bucket_no").agg(
         F.avg("goods_num").alias("sku_mean"),
         F.coalesce(F.stddev_samp("goods_num"), F.lit(0.0)).alias("sku_std"),
-        F.sum("goods_num").alias("goods_num"), F.count(F.lit(1)).alias("records"))
+        F.sum("goods_num").alias("goods_num"), F.count(F.lit(1)).alias("records")).join(
+        spine.select("sku_id").distinct(), "sku_id")
 
 
 def _spine_buckets(spine: DataFrame, origin: dt.date, n_buckets: int) -> DataFrame:

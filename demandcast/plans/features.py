@@ -7,6 +7,7 @@ is ``[2017-11-27, 2018-01-01)``.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from demandcast.operators.cleaning import season_one_hot as one_hot, type_promot
 from demandcast.operators.sales import sales_between, spine_of
 from demandcast.plans.sql import SPINE_CTE, TYPED_PROMOTIONS_CTE, TYPED_SALES_CTE, with_ctes
 from demandcast.session import output_dir
+from demandcast.sources.tables import inputs_mark
 from demandcast.sources import load_inputs, read_table, write_table
 
 DEFAULT_ANCHOR = dt.date(2018, 1, 1)
@@ -129,6 +131,11 @@ def multi_window_features_wide(spark: SparkSession, data_dir: str, anchor: dt.da
     return feat.wide_features(blocks).drop("anchor")
 
 
+def store_path(spark: SparkSession, data_dir: str, base: str) -> str:
+    """The feature store in ``base`` for the inputs as they are now; changed inputs get one of their own."""
+    return os.path.join(base, f"inputs-{inputs_mark(spark, data_dir)}")
+
+
 def stored_anchors(spark: SparkSession, path: str) -> set[dt.date]:
     """Anchors already present in a feature store; empty when there is no store yet."""
     try:
@@ -170,7 +177,7 @@ def feature_store_all_anchors(spark: SparkSession, data_dir: str, output: str |
                               calendar: ForecastCalendar | None = None) -> DataFrame:
     """Build and store the feature blocks of every calendar anchor; returns the stored rows."""
     cal = calendar or ForecastCalendar()
-    path = output_dir(spark, "feature_store", output, data_dir)
+    path = store_path(spark, data_dir, output_dir(spark, "feature_store", output, data_dir))
     build_feature_store(spark, data_dir, path, cal.all_anchors())
     return read_feature_store(spark, path, cal.all_anchors())
 
@@ -207,8 +214,7 @@ def spine_coverage(spark: SparkSession, data_dir: str, anchor: dt.date = DEFAULT
     inp = load_inputs(spark, data_dir)
     spine = spine_of(inp.submit_example)
     start = anchor - days(7 * weeks)
-    pairs = (sales_between(inp.goodsale, start, anchor).join(spine, "sku_id", "left_semi")
-             .select("sku_id", "goods_id").distinct())
+    pairs = sales_between(inp.goodsale, start, anchor).select("sku_id", "goods_id").distinct().join(spine, "sku_id")
     windows = _window(anchor, weeks)
     promo_goods = _drop_keys(feat.goods_window_promotions(inp.goods_promote, windows)).select(
         "goods_id", F.lit(True).alias("_promo"))

@@ -26,7 +26,8 @@ from demandcast.operators.cleaning import season_one_hot
 from demandcast.operators.features import FEATURES, WINDOW_WEEKS, wide_features, wide_column_names
 from demandcast.operators.sales import labels_for_anchors, spine_of, strict_spine
 from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span_by_key
-from demandcast.plans.features import build_feature_store, multi_window_features_wide_sql, read_feature_store
+from demandcast.plans.features import (build_feature_store, multi_window_features_wide_sql, read_feature_store,
+                                       store_path)
 from demandcast.session import output_dir
 from demandcast.sources import load_inputs, read_forecast_csv, write_forecast_csv, write_table
 from demandcast.operators.cleaning import type_sales
@@ -112,13 +113,14 @@ class ForecastRun:
 
     def check_preconditions(self) -> None:
         """Fail on a repeated spine SKU, a repeated goods or a season outside 0 to 4."""
-        self.spine.agg(F.count(F.lit(1))).collect()
-        season_one_hot(self.inputs.goodsinfo).agg(F.count(F.lit(1))).collect()
+        for guarded in (self.spine, season_one_hot(self.inputs.goodsinfo)):
+            # Every column is used, or Spark would leave the guards out.
+            guarded.agg(F.max(F.xxhash64(*guarded.columns))).collect()
 
     def wide(self, anchors: list[dt.date] | None = None) -> DataFrame:
         """``anchor, sku_id, features, normalized`` for the run's anchors, built once."""
         if not self._wide_ready:
-            store = self.path("features")
+            store = store_path(self.spark, self.data_dir, self.path("features"))
             build_feature_store(self.spark, self.data_dir, store, self.calendar.all_anchors())
             blocks = read_feature_store(self.spark, store, self.calendar.all_anchors()).join(
                 self.spine, "sku_id", "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -15,10 +16,6 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-# Fact tables whose rows carry per-row typing work; see ``spread_small_scan``.
-FACT_TABLES = frozenset({"goodsale", "goodsdaily"})
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
                schema: StructType | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.<fmt>`` with the declared schema of ``name``.
@@ -29,40 +26,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     schema = schema or RAW_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
-        df = spark.read.schema(schema).parquet(path)
-    elif fmt == "csv":
-        df = read_csv_table(spark, path, schema)
-    else:
-        df = spark.read.format(fmt).schema(schema).load(path)
-    return spread_small_scan(df) if name in FACT_TABLES else df
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    A Parquet row group is never split, so a large table written as a few row
-    groups would otherwise be typed and pre-aggregated by a few tasks.  A scan
-    that already has enough splits, as a large table normally does, is left
-    alone and costs no shuffle.  Filters and column pruning still reach the
-    scan beneath the round-robin exchange.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+        return spark.read.schema(schema).parquet(path)
+    if fmt == "csv":
+        return read_csv_table(spark, path, schema)
+    return spark.read.format(fmt).schema(schema).load(path)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV whose quoted fields may hold commas.
 
     The file is read as text and columns are picked by header name, then cast,
     so a file whose columns come in another order still binds correctly.
+    Only with ``multi_line`` may quoted fields hold line breaks; such a file is
+    read by one task.
     """
     text = (spark.read.option("header", True).option("escape", '"')
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").option("multiLine", multi_line).csv(path))
     return text.select([text[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def inputs_mark(spark: SparkSession, data_dir: str) -> str:
+    """A short name for the state of the files in ``data_dir``: their paths, sizes and times of change."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for name in RAW_SCHEMAS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = system.listFiles(path, True) if system.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The six raw inputs of a forecast run."""

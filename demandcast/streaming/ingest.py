@@ -33,10 +33,11 @@ BATCH_COLUMN = "batch_id"
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, file_glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``source``, oldest first."""
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("latestFirst", False))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of ``source``, oldest first; ``source`` may have wildcards."""
+    reader = spark.readStream.format("parquet").schema(schema).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(source)
@@ -48,7 +49,7 @@ def _run_available(writer, checkpoint: str) -> None:
 
 
 def ingest_corrected_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           file_glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Type streamed sale records and append them to the corrected sales table.
 
     Processes what is available, then returns the table (committed rows only).
@@ -87,7 +88,7 @@ TRAFFIC_SUMS = ["goods_click", "cart_click", "favorites_click", "sales_uv", "row
 
 
 def ingest_goods_daily_traffic(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               file_glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                               file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-goods daily traffic totals while traffic rows stream in; returns the totals."""
     stream = file_stream(spark, source, GOODSDAILY_RAW, file_glob, max_files_per_trigger)
     _stream_partials(spark, stream, goods_daily_traffic, table, checkpoint)
@@ -107,7 +108,7 @@ def sku_week_partials(batch: DataFrame, origin: dt.date = BUCKET_ORIGIN) -> Data
 
 
 def ingest_sku_week_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          file_glob: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                          file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep weekly units per SKU while sale records stream in; returns the totals."""
     stream = file_stream(spark, source, GOODSALE_RAW, file_glob, max_files_per_trigger)
     _stream_partials(spark, stream, sku_week_partials, table, checkpoint)
@@ -122,19 +123,19 @@ def _folders(spark: SparkSession, job: str, output: str | None, data_dir: str) -
 def stream_correct_goodsale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into the corrected sales table."""
     table, checkpoint = _folders(spark, "stream_correct_goodsale", output, data_dir)
-    return ingest_corrected_sales(spark, data_dir, table, checkpoint, file_glob="goodsale*.parquet")
+    return ingest_corrected_sales(spark, os.path.join(data_dir, "goodsale*.parquet"), table, checkpoint)
 
 
 def stream_goods_daily_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the traffic rows of ``data_dir`` into per-goods daily totals."""
     table, checkpoint = _folders(spark, "stream_goods_daily_traffic", output, data_dir)
-    return ingest_goods_daily_traffic(spark, data_dir, table, checkpoint, file_glob="goodsdaily*.parquet")
+    return ingest_goods_daily_traffic(spark, os.path.join(data_dir, "goodsdaily*.parquet"), table, checkpoint)
 
 
 def stream_sku_week_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into weekly units per SKU."""
     table, checkpoint = _folders(spark, "stream_sku_week_sales", output, data_dir)
-    return ingest_sku_week_sales(spark, data_dir, table, checkpoint, file_glob="goodsale*.parquet")
+    return ingest_sku_week_sales(spark, os.path.join(data_dir, "goodsale*.parquet"), table, checkpoint)
 
 
 # Reference SQL of the weekly totals after the whole input has streamed in.

@@ -13,16 +13,18 @@ from demandcast.operators import model
 from demandcast.plans import forecast, profiles
 
 
-def test_min_norm_solve_matches_lstsq_on_singular_system():
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(200, 6))
-    x = np.column_stack([x, x[:, 0] + x[:, 1] + x[:, 2], np.zeros(200)])
-    y = x @ rng.normal(size=8) + rng.normal(size=200)
-    xc, yc = x - x.mean(axis=0), y - y.mean()
-    want = np.linalg.lstsq(xc, yc, rcond=None)[0]
-    got, rank = model.min_norm_solve(xc.T @ xc, xc.T @ yc)
-    assert rank == 6
-    assert np.allclose(got, want, atol=1e-9)
+def test_fit_finds_smallest_norm_slopes_of_singular_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 4)) * [1, 1e-5, 1, 1]
+    x = np.column_stack([x, x[:, 0] + x[:, 2]])
+    y = x @ [1, 3e4, -2, 0.5, 1] + 7 + rng.normal(size=60)
+    rows = spark.createDataFrame([(1, float(b), a.tolist()) for a, b in zip(x, y)],
+                                 "week_no int, label double, features array<double>").repartition(7)
+    fit, = model.fit_weekly_models(rows, 5)
+    want = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)[0]
+    assert np.allclose(fit.coefficients, want, rtol=1e-6)
+    assert (fit.rank, fit.row_count) == (4, 60)
+    assert math.isclose(fit.intercept, y.mean() - x.mean(axis=0) @ want, rel_tol=1e-9)
 
 
 def test_l2_normalize_rows(spark):
@@ -31,10 +33,10 @@ def test_l2_normalize_rows(spark):
     assert got == [[0.6, 0.8], [0.0, 0.0], [-1.0, 0.0]]
 
 
-@pytest.fixture(scope="module")
-def run_sf001(spark):
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def run_sf001(spark, request):
     import tempfile
-    return forecast.ForecastRun(spark, scale_dir("sf0.01"), work=tempfile.mkdtemp(prefix="demandcast-run-"))
+    return forecast.ForecastRun(spark, scale_dir(request.param), work=tempfile.mkdtemp(prefix="demandcast-run-"))
 
 
 def _numpy_models(run):
