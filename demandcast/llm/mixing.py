@@ -54,13 +54,26 @@ def fit_counts(lengths: np.ndarray, available: np.ndarray, budget: int, exact: i
     Every length first gives its share, so the selection looks like the source.
     Whole documents, longest first, bring what is left of the budget down to
     ``exact`` words, and a bounded knapsack over the remaining documents fills
-    that: bit w of ``reached`` says that w words can be made up.
+    that.  Where too few documents remain to hit the budget, as in small sources,
+    half the shares or none are given first, and the nearest result counts.
     """
     lengths, available = lengths.astype(np.int64), available.astype(np.int64)
     total = int((lengths * available).sum())
     if budget >= total:
         return available.copy()
-    taken = np.array([int(n) * budget // total for n in available], dtype=np.int64)
+    best = np.zeros_like(available)
+    for part in (1, 2, total + 1):
+        shares = np.array([int(n) * budget // (total * part) for n in available], dtype=np.int64)
+        taken = _fill(lengths, available, shares, budget, exact)
+        if (lengths * taken).sum() > (lengths * best).sum():
+            best = taken
+        if (lengths * best).sum() == budget:
+            break
+    return best
+
+
+def _fill(lengths: np.ndarray, available: np.ndarray, taken: np.ndarray, budget: int, exact: int) -> np.ndarray:
+    """Add to ``taken`` what brings its words nearest to ``budget``; bit w of ``reached`` says that w words can be made up."""
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
         if left <= exact:
