@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,10 @@ from demandcast.llm.storage import stored
 GRAM = 128
 #: Text that is hashed at once, in bytes.
 SLAB = 1 << 21
-#: Contexts that one task compares at once; a bucket with more is compared by single rows.
+#: Contexts that one task compares at once; a bucket with more is refined by ranges of starts.
 TOGETHER, CROWD = 8_000, 2_000
+#: Starts in a range, step by step; each divides the one before.
+RANGES = (36, 6, 1)
 
 
 def bucket_ids(data: np.ndarray, length: int) -> np.ndarray:
@@ -77,7 +79,8 @@ def _merge(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin[fresh], reach[np.append(fresh[1:], len(begin)) - 1] if len(begin) else reach
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are UTF-8 bytes; strings never cross documents, may overlap, and are
@@ -86,8 +89,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     look at one offset in about ``length / 3``.  Offsets alone in their
     bucket drop out.  Those with an equal context are repeated as a whole.  For the
     rest, at the ends of repeats, the full-length strings around the offset are
-    compared, within buckets.  So the rows follow the number of repeats'
-    ends, not that of bytes, and no bucket is compared pair by pair.
+    compared, within buckets.  A bucket of more than ``crowd`` contexts is
+    refined instead: by the bytes that all strings of a range of starts share,
+    then by shorter ranges where a repeat ends.  So the rows follow the number of
+    repeats' ends, not that of bytes, and no bucket is compared pair by pair.
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_sha256`` and ``kept_text`` (binary: a cut may split a
@@ -153,13 +158,38 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         return pa.table({"id": contexts.column("id").take(pa.array(row[fresh])), "begin": start[fresh],
                          "end": start[last] + length if len(fresh) else start[fresh]})
 
-    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1_000):
-                part = batch.slice(at, 1_000)
-                row, start, string = strings(pa.Table.from_batches([part]))
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(start),
-                                                  pa.array(string.view(np.int64))], ["id", "begin", "string"])
+    def split(step: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Cut the open ranges of each context into ranges of ``step`` starts.
+
+        ``core`` stands for the bytes that all strings of a range share, ``hull``
+        for the range's starts and all its bytes.
+        """
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shift in range(0, batch.num_rows, 1_000):
+                    yield ranges(batch.slice(shift, 1_000))
+
+        def ranges(part: pa.RecordBatch) -> pa.RecordBatch:
+            gram, at, first = (part.column(c).to_numpy() for c in ("gram", "at", "first"))
+            data = part.column("data").to_pylist()
+            sizes, text = np.array([len(d) for d in data], dtype=np.int64), np.frombuffer(b"".join(data), np.uint8)
+            cores, strings = bucket_ids(text, length - step + 1), bucket_ids(text, length)
+            row = np.repeat(np.arange(len(at)), part.column("ranges").value_lengths().to_numpy())
+            # Starts count from the earliest one of a string that holds the gram.
+            origin = at - (length - GRAM)
+            low, high = (part.column("ranges").flatten().field(f).to_numpy() - origin[row] for f in ("begin", "last"))
+            times = high // step - low // step + 1
+            number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low // step, times)
+            row, low, high = (np.repeat(c, times) for c in (row, low, high))
+            begin, last = np.maximum(low, number * step), np.minimum(high, number * step + step - 1)
+            shift = (np.cumsum(sizes) - sizes - first + origin)[row]
+            core = _join(cores[shift + number * step + step - 1], gram[row].view(np.uint64) + number.astype(np.uint64))
+            hull = _join(_join(strings[shift + begin], strings[shift + last]), (begin << 32 | last).astype(np.uint64))
+            numbers = [c.view(np.int64) for c in (at[row], first[row], begin + origin[row], last + origin[row], core, hull)]
+            return pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), *map(pa.array, numbers)],
+                                              ["id", "at", "first", "begin", "last", "core", "hull"])
+
+        return pieces
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     unlike = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     places = contexts.join(unlike, "gram").select(
-        "place.id", F.struct("gram", (F.col("contexts") > CROWD).alias("crowded"), "place.at", "place.first", "place.last").alias("place"))
+        "place.id", F.struct("gram", (F.col("contexts") > crowd).alias("crowded"), "place.at", "place.first", "place.last").alias("place"))
     places = places.groupBy("id").agg(F.collect_list("place").alias("places"))
     open_ = stored(texts.join(places, "id").mapInArrow(fetch, f"id {kind}, gram long, crowded boolean, at long, first long, data binary"),
                    "open-contexts")
@@ -195,11 +225,25 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     spans = f"id {kind}, begin long, end long"
     ends = (open_.where("not crowded").groupBy(F.pmod(F.xxhash64("gram"), F.lit(slices)).alias("slice"))
             .applyInArrow(compare, spans))
-    single = open_.where("crowded").mapInArrow(list_strings, f"id {kind}, begin long, string long")
-    again = single.groupBy("string").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    crowds = single.join(again, "string").select("id", "begin", (F.col("begin") + length).alias("end"))
-
-    removed = whole.union(ends).union(crowds).groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    repeats = whole.union(ends)
+
+    crowded = open_.where("crowded").drop("crowded")
+    last = F.col("first") + F.octet_length("data") - length
+    todo = crowded.withColumn("ranges", F.array(F.struct(F.col("first").alias("begin"), last.alias("last"))))
+    for step in RANGES:
+        pieces = stored(todo.mapInArrow(split(step), f"id {kind}, at long, first long, begin long, last long, core long, hull long"),
+                        "ranges")
+        hulls = stored(pieces.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("rows"),
+                                                          F.min(F.struct("id", "at", "first", "begin", "last")).alias("place")), "hulls")
+        again = pieces.join(hulls.where("rows > 1").select("core", "hull"), ["core", "hull"])
+        repeats = repeats.union(again.select("id", "begin", F.col("last") + length))
+        # One of each hull goes on, as it may share strings with others that have the same core.
+        unlike = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls")).where("hulls > 1")
+        ranges = hulls.join(unlike, "core").groupBy("place.id", "place.at", "place.first").agg(
+            F.collect_list(F.struct("place.begin", "place.last")).alias("ranges"))
+        todo = crowded.join(ranges, ["id", "at", "first"])
+
+    removed = repeats.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     result = texts.join(removed, "id", "left").mapInArrow(
         cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")
     return result.withColumnRenamed("id", id_col)

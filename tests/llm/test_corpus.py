@@ -145,10 +145,11 @@ def test_languages_are_told_apart(spark):
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
 
 
-def test_repeats_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd", [2_000, 1], ids=["together", "crowded"])
+def test_repeats_equal_brute_force(docs, crowd):
     texts = {i: t.encode() for i, t in texts_of(docs).items()}
     seen = Counter(t[a:a + 300] for t in texts.values() for a in range(len(t) - 299))
-    got = rows_of(remove_repeats(docs, 300))
+    got = rows_of(remove_repeats(docs, 300, crowd=crowd))
     for i, t in texts.items():
         gone = np.zeros(len(t), bool)
         for a in range(len(t) - 299):
