@@ -108,8 +108,9 @@ def with_goods_totals(sku_sales: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``goods_total``: units of the SKU's whole goods in the same window (null without goods).
 
     A window sum keeps one lineage; a self-join would rebuild the input twice.
+    SKUs without goods are spread by their own id, so that no task holds them all.
     """
-    by_goods = Window.partitionBy(*keys, "goods_id")
+    by_goods = Window.partitionBy(*keys, "goods_id", F.when(F.col("goods_id").isNull(), F.col("sku_id")))
     total = F.when(F.col("goods_id").isNotNull(), F.sum("goods_units").over(by_goods))
     return sku_sales.withColumn("goods_total", total)
 

@@ -28,8 +28,6 @@ from pyspark.sql.types import StructField, StructType, IntegerType
 from demandcast.functions import day_key_literal
 
 EPOCH = dt.date(1970, 1, 1)
-# Above this many rows the block table is joined without a broadcast hint.
-MAX_BROADCAST_BLOCKS = 200_000
 
 PHASE = "_phase"
 BLOCK = "_block"
@@ -127,10 +125,9 @@ def tag_blocks(df: DataFrame, date_col: str, windows: DayWindows) -> DataFrame:
 def expand_blocks(partials: DataFrame, windows: DayWindows) -> DataFrame:
     """Join block-tagged partial aggregates to the windows that contain their block.
 
-    The block table is broadcast when it is small; its row count is known
-    from the calendar alone.  Partials in no window drop out (inner join).
+    The block table is broadcast: its rows come from the calendar alone, so it
+    stays small however many sales there are.  Partials in no window drop out
+    (inner join).
     """
-    table = windows.block_table(partials.sparkSession)
-    if len(windows.block_rows()) <= MAX_BROADCAST_BLOCKS:
-        table = F.broadcast(table)
+    table = F.broadcast(windows.block_table(partials.sparkSession))
     return partials.join(table, [PHASE, BLOCK], "inner").drop(PHASE, BLOCK)

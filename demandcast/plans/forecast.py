@@ -350,6 +350,19 @@ def capped_weekly_forecast(spark: SparkSession, data_dir: str, calendar: Forecas
     return evaluate.cap_wide_forecast(run.forecast_wide(), _envelope(run))
 
 
+def forecast_by_goods(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                      output: str | None = None) -> DataFrame:
+    """The weekly forecast summed per goods, with its number of spine SKUs, for buying per goods.
+
+    The catalogue's map gives each SKU its goods; spine SKUs that it lacks
+    share one row without a goods id.
+    """
+    run = _run(spark, data_dir, calendar, output)
+    goods = run.inputs.goods_sku_relation.groupBy("sku_id").agg(F.min("goods_id").alias("goods_id"))
+    return run.forecast_wide().join(goods, "sku_id", "left").groupBy("goods_id").agg(
+        F.count(F.lit(1)).alias("sku_count"), *[F.sum(w).alias(w) for w in evaluate.WEEK_COLUMNS])
+
+
 def sku_cap_hits(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                  output: str | None = None) -> DataFrame:
     """Per output week: spine SKUs forecast, how many the envelope cap lowers and the units it removes.

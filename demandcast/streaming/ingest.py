@@ -11,7 +11,7 @@ resumes where its last committed batch ended.
   no watermark may drop them.  Instead of an ever-growing state store, every
   batch appends its own partial sums under its batch id (a replayed batch
   overwrites its own part); the totals are the sum of the parts, read with one
-  aggregation.  :func:`compact_totals` folds the parts into one snapshot.
+  aggregation.
 """
 
 from __future__ import annotations
@@ -77,12 +77,6 @@ def read_totals(spark: SparkSession, table: str, keys: list[str], sums: list[str
     return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 
 
-def compact_totals(spark: SparkSession, table: str, snapshot: str, keys: list[str], sums: list[str]) -> DataFrame:
-    """Write the current totals of a partial-sum table as one snapshot table and return it."""
-    read_totals(spark, table, keys, sums).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
-
-
 TRAFFIC_KEYS = ["goods_id", "data_date"]
 TRAFFIC_SUMS = ["goods_click", "cart_click", "favorites_click", "sales_uv", "row_count"]
 

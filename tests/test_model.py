@@ -125,6 +125,18 @@ def test_sku_cap_hits_counts_lowered_forecasts(spark, run_sf001):
         assert row["forecast_units"] == pytest.approx(part["forecast"].sum(), rel=1e-9)
 
 
+def test_forecast_by_goods_adds_up(spark, run_sf001):
+    d, work = run_sf001.data_dir, run_sf001.work
+    got = forecast.forecast_by_goods(spark, d, output=work).toPandas()
+    relation = spark.read.parquet(f"{d}/goods_sku_relation.parquet").toPandas().drop_duplicates("sku_id")
+    whole = run_sf001.forecast_wide().toPandas().merge(relation[["sku_id", "goods_id"]], how="left", on="sku_id")
+    want = whole.groupby("goods_id", dropna=False).agg(sku_count=("sku_id", "size"), week3=("week3", "sum"))
+    assert len(got) == len(want) and got["sku_count"].sum() == len(whole)
+    both = got.dropna(subset="goods_id").set_index("goods_id").join(want, rsuffix="_want")
+    assert (both["sku_count"] == both["sku_count_want"]).all()
+    assert both["week3"].to_numpy() == pytest.approx(both["week3_want"].to_numpy())
+
+
 def test_weekly_forecast_writes_outputs(spark, out_dir):
     d = scale_dir("sf0.001")
     fc = forecast.weekly_forecast(spark, d, output=out_dir)
