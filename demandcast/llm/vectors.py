@@ -10,40 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
-from demandcast.llm.small_world import BATCH, SmallWorld
+from demandcast.llm.small_world import BATCH, NEIGHBOURS, SmallWorld
 from demandcast.llm.storage import stored
 
 #: Shards that are always made, and vectors that one may hold.
 SHARDS, SHARD_VECTORS = 8, 200_000
-#: Width of the first search, queries checked against all of a shard, and the share of links they must find.
-BEAM, AUDITED, RECALL = 48, 64, 0.99
+#: Width of the first search, nodes that a graph is tried on, queries checked against all of a shard, and the share
+#: of nodes and links that must be found.
+BEAM, TRIED, AUDITED, RECALL = 48, 512, 64, 0.99
 
 
-def find_neighbours(graph: SmallWorld, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def _linked(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, node) that searches of width ``beam`` find with a cosine of ``floor`` or more.
+
+    A search whose beam is full of such nodes is repeated with a wider one.  One
+    so wide that it would pass most nodes compares with all of them instead,
+    which misses none.
+    """
+    size = len(graph.vectors)
+    pairs, waiting, width = [], np.arange(len(queries)), beam
+    while len(waiting):
+        everything = NEIGHBOURS * width >= size
+        wider, batch = [], max(16, min(BATCH, (16_000_000 if everything else 64_000_000) // size, 100_000 // width))
+        for a in range(0, len(waiting), batch):
+            part = waiting[a:a + batch]
+            if everything:
+                row, node = np.nonzero(queries[part] @ graph.vectors.T >= floor)
+                pairs.append((part[row], node))
+                continue
+            nodes, sims = graph.search(queries[part], width)
+            full = sims[:, -1] >= floor
+            wider.append(part[full])
+            row, column = np.nonzero((sims >= floor) & ~full[:, None])
+            pairs.append((part[row], nodes[row, column]))
+        waiting, width = np.concatenate(wider) if wider else waiting[:0], 4 * width
+    query, node = (np.concatenate(p) for p in zip(*pairs))
+    return query, node
+
+
+def sufficient_beam(graph: SmallWorld, cosine: float) -> int:
+    """The width at which searches find nodes that have just one link, and that of cosine ``cosine``.
+
+    Such links may be too rare to show in a sample of queries.  So some nodes are
+    turned towards others until only that cosine is left, and searched for.
+    """
+    rng, vectors = np.random.default_rng(0), graph.vectors.astype(np.float64)
+    tried = rng.choice(len(vectors), min(TRIED, len(vectors)), replace=False)
+    own = vectors[tried]
+    aside = vectors[rng.integers(0, len(vectors), len(tried))] + rng.normal(size=own.shape) * 1e-3
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    length = np.linalg.norm(aside, axis=1, keepdims=True)
+    aside = np.where(length > 1e-9, aside / np.maximum(length, 1e-9), 0)
+    turned = (cosine * own + np.sqrt(max(0.0, 1 - cosine * cosine)) * aside).astype(np.float32)
+    beam = BEAM
+    while NEIGHBOURS * beam < len(vectors):
+        query, node = _linked(graph, turned, cosine - 1e-5, beam)
+        if (node == tried[query]).sum() >= RECALL * len(tried):
+            break
+        beam *= 2
+    return beam
+
+
+def find_neighbours(graph: SmallWorld, queries: np.ndarray, cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) whose cosine is ``cosine`` or more but for rounding.
 
-    A search whose beam is full of such nodes is repeated with a wider one.
-    Some queries are also compared with every node: if they miss links, all
-    searches get wider, in the end as wide as the graph.
+    ``beam`` is the graph's ``sufficient_beam``.  Some queries are also compared
+    with every node: if they miss links all the same, all searches get wider, in the
+    end until they compare with every node.
     """
-    floor, size = cosine - 1e-5, len(graph.vectors)
+    floor = cosine - 1e-5
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
     true = (queries[audited] @ graph.vectors.T >= floor).sum()
-    beam = BEAM
     while True:
-        pairs, waiting, width = [], np.arange(len(queries)), beam
-        while len(waiting):
-            wider, batch = [], max(16, min(BATCH, 64_000_000 // size, 100_000 // width))
-            for a in range(0, len(waiting), batch):
-                part = waiting[a:a + batch]
-                nodes, sims = graph.search(queries[part], min(width, size))
-                full = (sims[:, -1] >= floor) & (width < size)
-                wider.append(part[full])
-                row, column = np.nonzero((sims >= floor) & ~full[:, None])
-                pairs.append((part[row], nodes[row, column]))
-            waiting, width = np.concatenate(wider), 4 * width
-        query, node = (np.concatenate(p) for p in zip(*pairs))
-        if np.isin(query, audited).sum() >= RECALL * true or beam >= size:
+        query, node = _linked(graph, queries, floor, beam)
+        if np.isin(query, audited).sum() >= RECALL * true or NEIGHBOURS * beam >= len(graph.vectors):
             return query, node
         beam *= 2
 
@@ -66,7 +106,7 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "ve
     Equal vectors are folded into one with a count.  The rest are dealt into shards
     by hash, and a hierarchical navigable small-world graph is built of each.
     Every shard's vectors are searched for in every shard, once per pair of
-    shards.  What a search finds is checked in double precision; a task returns
+    shards, as widely as that graph needs to give up nodes with a single link.  What a search finds is checked in double precision; a task returns
     link counts and a tree of the links, so dense groups don't send all pairs.
 
     Returns the id, ``n_links`` (other vectors linked directly), ``component_id``
@@ -89,14 +129,15 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "ve
         shard = shard.take(pa.array(order))
         exact = _unit(_matrix(shard.column("vector")))
         graph = SmallWorld(exact.astype(np.float32))
-        packed = pickle.dumps((graph, exact, shard.column("first").to_numpy(), shard.column("copies").to_numpy()), protocol=5)
+        packed = pickle.dumps((graph, sufficient_beam(graph, cosine), exact, shard.column("first").to_numpy(),
+                               shard.column("copies").to_numpy()), protocol=5)
         return pa.table({"shard": shard.column("shard")[:1], "graph": pa.array([packed], pa.binary())})
 
     def search(pair: pa.Table) -> pa.Table:
         own, other = (pickle.loads(pair.column(c)[0].as_py()) for c in ("graph", "other"))
-        graph, exact, ids, copies = own
-        _, asked, asked_ids, asked_copies = other
-        query, node = find_neighbours(graph, asked.astype(np.float32), cosine)
+        graph, beam, exact, ids, copies = own
+        _, _, asked, asked_ids, asked_copies = other
+        query, node = find_neighbours(graph, asked.astype(np.float32), cosine, beam)
         linked = np.concatenate([np.einsum("ij,ij->i", asked[query[a:a + 100_000]], exact[node[a:a + 100_000]]) >= cosine
                                  for a in range(0, len(query) + 1, 100_000)])
         query, node = query[linked], node[linked]

@@ -23,7 +23,8 @@ from demandcast.llm.pieces import SETTLED, PieceCoder
 from demandcast.llm.quality import score_quality
 from demandcast.llm.repeated_text import remove_repeats
 from demandcast.llm.sharding import assign_shards
-from demandcast.llm.vectors import find_near_vectors
+from demandcast.llm.small_world import SmallWorld
+from demandcast.llm.vectors import find_near_vectors, find_neighbours, sufficient_beam
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, rank int, size string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -211,6 +212,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(tuple(got[1_000 + i]) == (1_000 + i, 0, 1_000 + i, True) for i in range(5))
 
 
+def test_rare_links_are_found_in_a_poor_graph():
+    rng = np.random.default_rng(0)
+    unit = rng.normal(size=(3_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    graph = SmallWorld(unit.astype(np.float32))
+    # A tenth of the nodes is cut off on purpose, and only some of these have a partner.
+    graph.layers[0][graph.layers[0] >= 2_700] = -1
+    queries = rng.normal(size=(1_000, 64))
+    queries[1:1_000:100] = unit[2_700:2_710] + 0.02 * rng.normal(size=(10, 64))
+    queries = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+    query, node = find_neighbours(graph, queries, 0.9, sufficient_beam(graph, 0.9))
+    assert set(zip(query.tolist(), node.tolist())) == {(1 + 100 * i, 2_700 + i) for i in range(10)}
+
+
 def test_quality_is_learned_from_labels(spark):
     rng = random.Random(5)
     good, bad = ["calm", "prose", "of", "the", "day"], ["BUY!!", "NOW!!", "the", "$$$"]
