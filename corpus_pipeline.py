@@ -19,30 +19,42 @@ from demandcast.llm.queries import tokenizer_file
 from demandcast.llm.storage import read_input, stored
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+#: The number of a row within a stage: documents may share an id or have none.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _keep(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    return rows.join(numbers, ROW, "left_semi").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in any language: null, or without a letter."""
-    found = identify_languages(docs, docs)
-    return _keep(docs, found.where(F.col("lang_pred") != UNKNOWN))
+    rows = _numbered(docs)
+    found = identify_languages(rows, rows, ROW)
+    return _keep(rows, found.where(F.col("lang_pred") != UNKNOWN))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of all documents with the same text but for the case of A to Z."""
-    return _keep(docs, find_copies(docs).where("kept"))
+    """Keep one of all documents with the same text but for the case of A to Z, whatever their ids."""
+    rows = _numbered(docs)
+    return _keep(rows, find_copies(rows, ROW).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its runs of five words."""
-    return _keep(docs, find_near_copies(docs).where("kept"))
+    """Keep one document of each group that shares four fifths of its runs of five words, whatever their ids."""
+    rows = _numbered(docs)
+    return _keep(rows, find_near_copies(rows, id_col=ROW).where("kept"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their shares; a document is repeated as often as the mix takes it."""
-    mixed = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(mixed, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = _numbered(docs)
+    mixed = mix_sources(rows, ROW).where("copies > 0").select(ROW, "copies")
+    repeated = rows.join(mixed, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from demandcast.llm import packing, token_counts
 from demandcast.llm.components import connected_components
 from demandcast.llm.exact_dedup import find_copies, split_buckets
@@ -24,6 +25,7 @@ from demandcast.llm.quality import score_quality
 from demandcast.llm.repeated_text import remove_repeats
 from demandcast.llm.sharding import assign_shards
 from demandcast.llm.small_world import SmallWorld
+from demandcast.llm.storage import stored
 from demandcast.llm.vectors import find_near_vectors, find_neighbours, sufficient_beam
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, rank int, size string"
@@ -242,3 +244,16 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     moved = both[both["shard"] != both["grown"]]
     assert (moved["grown"] == 3).all() and 600 < len(moved) < 1_000
     assert 1_850 < (both["shard"] == 2).sum() < 2_150
+
+
+@needs_tokenizer
+def test_pipeline_folds_repeated_rows_and_keeps_rows_without_id(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(6)]
+    rows = [(1, texts[0])] * 4 + [(None, t) for t in texts[1:4]] + [(i, texts[i]) for i in (4, 5)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stored(stage(spark, docs, ""), "stage")
+    assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 6
