@@ -32,7 +32,14 @@ def _keep(rows: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language: null, or without a letter."""
+    """Drop documents without text in any language: null, or without a letter.
+
+    Where no text with letters has a label, there is no language to tell, and
+    the letters alone decide.
+    """
+    lettered = F.col("text").rlike(r"\p{L}")
+    if docs.where(lettered & F.col("lang").isNotNull()).isEmpty():
+        return docs.where(lettered)
     rows = _numbered(docs)
     found = identify_languages(rows, rows, ROW)
     return _keep(rows, found.where(F.col("lang_pred") != UNKNOWN))

@@ -257,3 +257,9 @@ def test_pipeline_folds_repeated_rows_and_keeps_rows_without_id(spark, monkeypat
         docs = stored(stage(spark, docs, ""), "stage")
     assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
     assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 6
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
+    rows = [(1, "stone", None), (2, "日本", None), (3, None, "en"), (4, "1984 …", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
