@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled documents per language, and letters of each, that the models are made from.
-SAMPLE_DOCS, SAMPLE_LETTERS = 300, 120
+from demandcast.llm.storage import stored
+
+#: Labelled documents per language, and letters of all of them, that the models are made from; letters of a piece at least.
+SAMPLE_DOCS, SAMPLE_LETTERS, PIECE = 300, 36_000, 60
 #: Symbols that stand for one letter each; the other letters share the rest of ``SYMBOLS``.
 OWN_SYMBOLS, SYMBOLS = 47, 64
 #: Texts are parsed side by side in lanes of so many symbols.
@@ -92,20 +94,55 @@ def count_phrases(texts: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarr
     return counts
 
 
+def even_share(lengths: list[int], total: int) -> int:
+    """The most that each may give for all to give ``total`` together, when the short ones give all they have."""
+    for i, length in enumerate(sorted(lengths)):
+        share = total // (len(lengths) - i)
+        if length > share:
+            return share
+        total -= length
+    return max(lengths)
+
+
 def sample_languages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, seed: int = 0) -> dict[str, str]:
-    """A bounded piece of text for each language: the openings of ``SAMPLE_DOCS`` documents picked by hash."""
-    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    """At most about ``SAMPLE_LETTERS`` letters of each language, from ``SAMPLE_DOCS`` documents picked by hash.
+
+    A text is cut into as many equal stretches as it gives pieces, and a hash
+    places a piece in each: what all texts open with is then a small part of the sample.
+    Where documents are few or short, the others give more.
+    """
+    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     totals = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     # Of each language, the hash lets about twice the documents through that are needed.
     share = F.coalesce(*[F.when(F.col(lang_col) == lang, F.lit(min(1.0, 2 * SAMPLE_DOCS / n))) for lang, n in totals.items()],
                        F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 30))
     picked = known.withColumn("_draw", draw).where(F.col("_draw") <= share * (1 << 30))
-    picked = picked.select(lang_col, F.substring(text_col, 1, 4 * SAMPLE_LETTERS).alias("part"), F.row_number().over(
-        Window.partitionBy(lang_col).orderBy("_draw", id_col)).alias("_row")).where(F.col("_row") <= SAMPLE_DOCS)
+    picked = picked.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.row_number().over(
+        Window.partitionBy(lang_col).orderBy("_draw", id_col)).alias("row")).where(F.col("row") <= SAMPLE_DOCS)
+    letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    picked = stored(picked.select("lang", "row", letters.alias("letters")), "language-sample")
+    lengths: dict[str, list[int]] = {}
+    for lang, length in picked.select("lang", F.length("letters")).collect():
+        lengths.setdefault(lang, []).append(length)
+    shares = {lang: even_share(found, SAMPLE_LETTERS) for lang, found in lengths.items()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for lang, row, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if len(text) > shares[lang]:
+                    pieces = max(1, shares[lang] // PIECE)
+                    width = shares[lang] // pieces
+                    edges = np.linspace(0, len(text), pieces + 1).astype(int)
+                    starts = np.random.default_rng([seed, row]).integers(edges[:-1], edges[1:] - width, endpoint=True)
+                    text = " ".join(text[a:a + width] for a in starts.tolist())
+                parts.append(text)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parts, pa.string())], ["lang", "row", "part"])
+
     parts: dict[str, list[str]] = {}
-    for row in picked.orderBy(lang_col, "_row").collect():
-        parts.setdefault(row[0], []).append(row["part"][:SAMPLE_LETTERS])
+    for lang, _, part in picked.mapInArrow(cut, "lang string, row int, part string").orderBy("lang", "row").collect():
+        parts.setdefault(lang, []).append(part)
     return {lang: " ".join(p) for lang, p in sorted(parts.items())}
 
 

@@ -148,6 +148,19 @@ def test_languages_are_told_apart(spark):
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    english, german = "the weather will be fine and warm again".split(), "das wetter wird wieder schön und warm sein".split()
+    rng = random.Random(1)
+    # The banner is made up: all texts to learn from open with it, and the few German ones are long.
+    banner = "home news shop login imprint contact " * 5
+    rows = [(i, ("" if i >= 60 else banner) + " ".join(rng.choices(w, k=n)), lang)
+            for i in range(90) for w, n, lang in [(german, 400, "de") if i % 20 == 0 else (english, 30, "en")]]
+    rows += [(100 + i, " ".join(rng.choices(german, k=30)), "de") for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = rows_of(identify_languages(frame, frame.where("doc_id < 60")))
+    assert all(got[i]["lang_pred"] == lang for i, _, lang in rows if i >= 60)
+
+
 @pytest.mark.parametrize("crowd", [2_000, 1], ids=["together", "crowded"])
 def test_repeats_equal_brute_force(docs, crowd):
     texts = {i: t.encode() for i, t in texts_of(docs).items()}
