@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.llm.ranking import rank_in_groups
 from demandcast.llm.storage import stored
 
 #: Labelled documents to fit on, and unlabelled ones for the views to label for each other, at most (on average).
@@ -47,7 +48,7 @@ def add_views(docs: DataFrame, text: str, place: list[str]) -> DataFrame:
 
 
 def _fit(rows: DataFrame, view: str) -> Model:
-    return LogisticRegression(featuresCol=view, labelCol="good", regParam=1e-3, maxIter=STEPS,
+    return LogisticRegression(featuresCol=view, labelCol="good", weightCol="weight", regParam=1e-3, maxIter=STEPS,
                               rawPredictionCol="_raw", probabilityCol="_sure", predictionCol="_guess").fit(rows.coalesce(FIT_TASKS))
 
 
@@ -68,25 +69,38 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` has the id and ``label_col`` (1 good, 0 bad).  The models are fitted
     on samples of at most about ``LABELLED`` and ``POOL`` documents, picked by hash; all
-    documents are scored.  Returns the id, ``score``, ``content_score``,
+    documents are scored.  A rare class is sampled whole, and weights restore the
+    classes' shares; each class has its part in the calibration.  Returns the id, ``score``, ``content_score``,
     ``page_score`` and ``good`` (score at least a half).  Null texts count as
     empty and null places as places of their own; null labels are ignored.
-    Where the labels don't hold both classes, all scores are null.  Rows that repeat an id
+    Where the documents' labels don't hold both classes, all scores are null.  Rows that repeat an id
     each have their own score; an empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *place)
     marks = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("good"))
+    marks = stored(marks.join(docs.select("id"), "id", "left_semi"), "quality-labels")
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / (1 << 30)
-    known, total = marks.count(), docs.count()
-    named = docs.select("id").where(draw < POOL / max(total - known, 1)).join(marks, "id", "left_anti").withColumn("good", F.lit(None).cast("double"))
-    chosen = marks.where(draw < LABELLED / max(known, 1)).union(named)
-    sample = stored(add_views(docs.join(chosen, "id"), "text", list(place)).withColumn("fold", F.pmod(F.hash("id"), F.lit(5)))
-                    .select("id", "good", "content", "page", "fold"), "quality-sample")
-    train, check = sample.where("good is not null and fold > 0"), sample.where("good is not null and fold = 0")
-    if train.select("good").distinct().count() < 2 or check.select("good").distinct().count() < 2:
+    classes = {row["good"]: row["count"] for row in marks.groupBy("good").count().collect()}
+    known, total, taken = sum(classes.values()), docs.count(), {}
+    for good, count in sorted(classes.items(), key=lambda c: c[1]):
+        taken[good] = min(count, (LABELLED - sum(taken.values())) / (len(classes) - len(taken)))
+    if len(classes) < 2:
         empty = F.lit(None).cast("double")
         return docs.select(F.col("id").alias(id_col), empty.alias("score"), empty.alias("content_score"),
                            empty.alias("page_score"), F.lit(None).cast("boolean").alias("good"))
+    part, weight = F.lit(0.0), F.lit(0.0)
+    for good, count in classes.items():
+        part = F.when(F.col("good") == good, taken[good] / count).otherwise(part)
+        weight = F.when(F.col("good") == good, count / taken[good] * sum(taken.values()) / known).otherwise(weight)
+    chosen = (rank_in_groups(marks.where(draw < part), ["good"], ["id"], seed)
+              .select("id", "good", weight.alias("weight"), (F.col("rank") % 5).cast("int").alias("fold")))
+    named = (docs.select("id").where(draw < POOL / max(total - known, 1)).join(marks, "id", "left_anti")
+             .select("id", F.lit(None).cast("double").alias("good"), F.lit(1.0).alias("weight"), F.lit(None).cast("int").alias("fold")))
+    sample = stored(add_views(docs.join(chosen.union(named), "id"), "text", list(place))
+                    .select("id", "good", "weight", "content", "page", "fold"), "quality-sample")
+    # The only document of a class serves both to learn from and to calibrate.
+    alone = F.col("good").isin([good for good, count in classes.items() if count == 1])
+    train, check = sample.where(F.col("good").isNotNull() & ((F.col("fold") > 0) | alone)), sample.where("fold = 0")
     pool = sample.where("good is null").drop("good")
     views, sure = ("content", "page"), math.log(SURE / (1 - SURE))
     models = {v: _fit(train, v) for v in views}

@@ -251,6 +251,14 @@ def test_quality_is_learned_from_labels(spark):
     assert len(got) == 241 and sum(got[i]["good"] == (i % 3 > 0) for i in range(120, 240)) > 110
 
 
+def test_quality_is_scored_with_a_single_bad_label(spark):
+    rows = [(i, "BUY!! NOW!!" if i == 7 else "calm prose of the day", "s", None) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i != 7)) for i in range(40)], "doc_id long, quality int")
+    got = rows_of(score_quality(frame, labels))
+    assert all(r["score"] is not None for r in got.values()) and got[7]["score"] < got[50]["score"]
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(4_000)
     both = assign_shards(assign_shards(keys, "id", [1, 1, 2]), "id", [1, 1, 2, 1], "grown").toPandas()
