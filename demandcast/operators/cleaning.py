@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from demandcast.functions import (
     day_key_to_date, fail_when, price_from_text, promo_text_to_date,
@@ -32,14 +33,27 @@ def _guarded(table: str, name: str, raw: Column, typed: Column) -> Column:
     return F.coalesce(typed, F.raise_error(message)).alias(name)
 
 
+def _dated(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, DateType)
+
+
+def typed_day(rows: DataFrame, table: str) -> Column:
+    """The ``data_date`` of ``rows`` as a date; a day key that is no day fails the query."""
+    day = rows["data_date"]
+    return day if _dated(rows, "data_date") else _guarded(table, "data_date", day, day_key_to_date(day))
+
+
 def type_sales(raw: DataFrame) -> DataFrame:
     """Raw sale records to typed ones: day key to date, price text to ``DECIMAL(18,2)``.
 
-    Ids and units are copied unchanged.  The projection is lazy; a row that
-    cannot be typed fails the query that reads it, with the column named.
+    Ids and units are copied unchanged, and so are records that are typed already.
+    The projection is lazy; a row that cannot be typed fails the query that reads
+    it, with the column named.
     """
+    if _dated(raw, "data_date"):
+        return raw
     return raw.select(
-        _guarded("goodsale", "data_date", raw["data_date"], day_key_to_date(raw["data_date"])),
+        typed_day(raw, "goodsale"),
         raw["goods_id"], raw["sku_id"], raw["goods_num"],
         *[_guarded("goodsale", c, raw[c], price_from_text(raw[c])) for c in PRICE_COLUMNS],
     )
@@ -71,6 +85,8 @@ def _first_failure(raw: DataFrame, table: str, checks: list[tuple[str, Column]])
 
 def correct_sales(raw: DataFrame) -> DataFrame:
     """Validate every price and day key, failing on the first bad one, then type the records."""
+    if _dated(raw, "data_date"):
+        return raw
     problem = first_bad_sale(raw)
     if problem:
         raise BadInputError(problem)
@@ -78,7 +94,9 @@ def correct_sales(raw: DataFrame) -> DataFrame:
 
 
 def type_promotions(raw: DataFrame) -> DataFrame:
-    """Promotion start and end texts to dates; prices and ids copied unchanged."""
+    """Promotion start and end texts to dates; prices and ids, and what is typed already, copied unchanged."""
+    if _dated(raw, "promote_start_time"):
+        return raw
     return raw.select(
         raw["goods_id"], raw["shop_price"], raw["promote_price"],
         *[_guarded("goods_promote", c, raw[c], promo_text_to_date(raw[c])) for c in PROMO_DATE_COLUMNS],

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField
 
-from demandcast.functions import day_key_to_date, fail_when, safe_ratio
+from demandcast.functions import fail_when, safe_ratio
 from demandcast.operators.calendar import days
-from demandcast.operators.cleaning import season_one_hot, type_promotions, type_sales
-from demandcast.operators.sales import TRAFFIC_COUNTS
-from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span_by_key
+from demandcast.operators.cleaning import season_one_hot, type_promotions, typed_day
+from demandcast.operators.sales import TRAFFIC_COUNTS, sale_sums
+from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span
 
 WINDOW_WEEKS = (5, 6, 7, 8)
 
@@ -64,13 +64,10 @@ def sku_window_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
     grouping key, so every aggregation keeps fixed-width buffers and runs as a
     hash aggregation with a map-side partial step.
     """
-    sales = type_sales(within_span_by_key(raw_sales, "data_date", windows))
+    sales = sale_sums(within_span(raw_sales, "data_date", windows))
     sums = ["n_rows", "units", "price_sum", "list_sum"]
     partial = tag_blocks(sales, "data_date", windows).groupBy("sku_id", "goods_id", "_phase", "_block").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("goods_num").alias("units"),
-        F.sum(_cents("goods_price")).alias("price_sum"),
-        F.sum(_cents("orginal_shop_price")).alias("list_sum"))
+        *[F.sum(c).alias(name) for c, name in zip(("records", "units", "price_cents", "list_cents"), sums)])
     keys = windows.key_names
     per_goods = expand_blocks(partial, windows).groupBy(*keys, "sku_id", "goods_id").agg(
         *[F.sum(c).alias(c) for c in sums])
@@ -87,11 +84,6 @@ def sku_window_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
     return per_sku.withColumn("goods_id", goods).drop("_goods_lo", "_goods_hi")
 
 
-def _cents(price: str) -> Column:
-    """A two-decimal price as whole cents: long sums are exact and much cheaper than decimal ones."""
-    return (F.col(price) * 100).cast("bigint")
-
-
 def sale_means(n_rows: Column, units: Column, price_sum: Column, list_sum: Column) -> list[Column]:
     """Means per sale record; ``price_sum`` and ``list_sum`` are in cents."""
     price_mean = price_sum.cast("double") / 100.0 / n_rows
@@ -162,12 +154,8 @@ def traffic_ratios(clicks: Column, carts: Column, favs: Column, buyers: Column)
 
 def goods_window_traffic(raw_traffic: DataFrame, windows: DayWindows) -> DataFrame:
     """Per window and goods: click and buyer sums (nulls as 0), click mix and clicks per buyer."""
-    kept = within_span_by_key(raw_traffic, "data_date", windows)
-    day = fail_when(day_key_to_date("data_date").isNull(),
-                    F.concat(F.lit("goodsdaily.data_date: cannot read value '"),
-                             F.col("data_date").cast("string"), F.lit("'")),
-                    day_key_to_date("data_date"))
-    typed = kept.select("goods_id", day.alias("data_date"),
+    kept = within_span(raw_traffic, "data_date", windows)
+    typed = kept.select("goods_id", typed_day(kept, "goodsdaily"),
                         *[F.coalesce(c, F.lit(0)).alias(c) for c in TRAFFIC_COUNTS])
     partial = tag_blocks(typed, "data_date", windows).groupBy("goods_id", "_phase", "_block").agg(
         *[F.sum(c).alias(c) for c in TRAFFIC_COUNTS])
@@ -188,9 +176,12 @@ def feature_blocks(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: Da
     promos = goods_window_promotions(raw_promote, windows)
     traffic = goods_window_traffic(raw_traffic, windows)
     seasons = season_one_hot(goodsinfo)
-    joined = (sku.join(promos, [*keys, "goods_id"], "left")
-              .join(traffic, [*keys, "goods_id"], "left")
-              .join(seasons, "goods_id", "left"))
+    # Rows without goods find no match; the second key spreads them over all tasks.
+    sku = sku.withColumn("_spread", F.when(F.col("goods_id").isNull(), F.col("sku_id")).otherwise(""))
+    promos, traffic, seasons = (t.withColumn("_spread", F.substring("goods_id", 1, 0)) for t in (promos, traffic, seasons))
+    joined = (sku.join(promos, [*keys, "goods_id", "_spread"], "left")
+              .join(traffic, [*keys, "goods_id", "_spread"], "left")
+              .join(seasons, ["goods_id", "_spread"], "left"))
     has_goods = F.col("goods_id").isNotNull()
 
     def goods_level(c: Column) -> Column:

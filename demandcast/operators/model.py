@@ -75,32 +75,44 @@ def _factor(rows: np.ndarray) -> list[float]:
     return square.ravel().tolist()
 
 
-def _factor_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold a task's rows ``[1, features, label]`` into one factor per week."""
-    held: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for week_no, part in batch.groupby("week_no"):
-            x = np.vstack(part["features"].to_numpy())
-            rows = np.column_stack([np.ones(len(x)), x, part["label"].to_numpy(dtype=float)])
-            if week_no in held:
-                rows = np.vstack([held[week_no], rows])
-            held[week_no] = np.reshape(_factor(rows), (rows.shape[1],) * 2)
-    if held:
-        yield pd.DataFrame({"week_no": list(held), "part": TaskContext.get().partitionId(),
-                            "factor": [f.ravel().tolist() for f in held.values()]})
-
-
 def _stack(factors: pd.Series) -> np.ndarray:
     width = math.isqrt(len(factors.iloc[0]))
     return np.vstack([np.reshape(f, (width, width)) for f in factors])
 
 
-def _combine(group: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"week_no": group["week_no"][:1], "factor": [_factor(_stack(group["factor"]))]})
+def factors(train: DataFrame, key: str = "week_no") -> DataFrame:
+    """The triangular QR factor of the training rows of each ``key`` (int): ``key, factor ARRAY<DOUBLE>``.
+
+    ``train`` holds ``key, label (numeric), features ARRAY<DOUBLE>``.  Tasks fold
+    their rows ``[1, features, label]``, then factors are combined in two
+    steps.  A factor stands for all rows behind it: factors of several keys are
+    combined in the same way, so rows need never be read again.
+    """
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for value, part in batch.groupby(key):
+                x = np.vstack(part["features"].to_numpy())
+                rows = np.column_stack([np.ones(len(x)), x, part["label"].to_numpy(dtype=float)])
+                if value in held:
+                    rows = np.vstack([held[value], rows])
+                held[value] = np.reshape(_factor(rows), (rows.shape[1],) * 2)
+        if held:
+            yield pd.DataFrame({key: list(held), "part": TaskContext.get().partitionId(),
+                                "factor": [f.ravel().tolist() for f in held.values()]})
+
+    def combine(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({key: group[key][:1], "factor": [_factor(_stack(group["factor"]))]})
+
+    rows = train.select(F.col(key).cast("int").alias(key), F.col("label").cast("double").alias("label"), "features")
+    folded = rows.mapInPandas(fold, f"{key} int, part int, factor array<double>")
+    some = folded.groupBy(key, F.floor(F.col("part") / COMBINED).alias("part"))
+    return (some.applyInPandas(combine, f"{key} int, factor array<double>")
+            .groupBy(key).applyInPandas(combine, f"{key} int, factor array<double>"))
 
 
 def _solve(group: pd.DataFrame) -> pd.DataFrame:
-    """The smallest-norm slopes of a week.
+    """The smallest-norm slopes of a model.
 
     Below the row of the constant, the factor is that of the centred features
     and label, so their least-squares problem is the one of the small triangle.
@@ -115,6 +127,14 @@ def _solve(group: pd.DataFrame) -> pd.DataFrame:
                          "rank": int(rank)})
 
 
+def solve(parts: DataFrame) -> DataFrame:
+    """One model per ``week_no``, fitted to the rows behind all of its ``factor`` rows in ``parts``.
+
+    A group holds a factor per key that was combined, however many rows are behind it.
+    """
+    return parts.select("week_no", "factor").groupBy("week_no").applyInPandas(_solve, COEFFICIENT_SCHEMA)
+
+
 def fit_weekly_models(train: DataFrame, n_features: int) -> list[WeeklyModel]:
     """Least-squares fit with intercept of ``label`` on ``features``, one model per ``week_no``.
 
@@ -122,14 +142,8 @@ def fit_weekly_models(train: DataFrame, n_features: int) -> list[WeeklyModel]:
     ``n_features`` numbers.  The slopes are the smallest-norm solution on centred
     features and the intercept is ``mean(label) - mean(features) . slopes``.
     """
-    rows = train.select(F.col("week_no").cast("int").alias("week_no"),
-                        F.col("label").cast("double").alias("label"), "features")
-    factors = rows.mapInPandas(_factor_task, "week_no int, part int, factor array<double>")
-    combined = (factors.groupBy("week_no", F.floor(F.col("part") / COMBINED).alias("part"))
-                .applyInPandas(_combine, "week_no int, factor array<double>"))
-    solved = combined.groupBy("week_no").applyInPandas(_solve, COEFFICIENT_SCHEMA).orderBy("week_no").collect()
     return [WeeklyModel(r["week_no"], r["intercept"], tuple(r["coefficients"]), r["row_count"], r["label_mean"], r["rank"])
-            for r in solved]
+            for r in solve(factors(train)).orderBy("week_no").collect()]
 
 
 def models_frame(spark: SparkSession, models: list[WeeklyModel]) -> DataFrame:

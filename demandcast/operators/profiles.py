@@ -17,7 +17,8 @@ from demandcast.operators.calendar import (
     BUCKET_ORIGIN, N_BUCKETS, bucket_bounds, bucket_calendar, bucket_no, month_bounds, month_calendar,
     FIRST_MONTH, N_MONTHS,
 )
-from demandcast.operators.sales import sales_between
+from demandcast.operators.sales import sale_sums, sales_between
+from demandcast.operators.windows import on_days
 
 
 def bucketed_sales(raw_sales: DataFrame, origin: dt.date = BUCKET_ORIGIN, n_buckets: int = N_BUCKETS) -> DataFrame:
@@ -93,11 +94,14 @@ def weekly_selling_skus(raw_sales: DataFrame, rsd: float = 0.01, origin: dt.date
 def _sku_bucket_stats(raw_sales: DataFrame, spine: DataFrame, origin: dt.date, n_buckets: int) -> DataFrame:
     # Joined after the aggregation, and not as a semi-join, which Spark would move below it: a best
     # seller's records are so folded where they are read.
-    return bucketed_sales(raw_sales, origin, n_buckets).groupBy("sku_id", "bucket_no").agg(
-        F.avg("goods_num").alias("sku_mean"),
-        F.coalesce(F.stddev_samp("goods_num"), F.lit(0.0)).alias("sku_std"),
-        F.sum("goods_num").alias("goods_num"), F.count(F.lit(1)).alias("records")).join(
-        spine.select("sku_id").distinct(), "sku_id")
+    sums = sale_sums(on_days(raw_sales, *bucket_bounds(origin, n_buckets))).withColumn(
+        "bucket_no", bucket_no(F.col("data_date"), origin))
+    n, s = F.col("records"), F.col("goods_num").cast("double")
+    variance = F.try_divide(F.greatest(F.col("squares") - s * s / n, F.lit(0.0)), n - 1)
+    return sums.groupBy("sku_id", "bucket_no").agg(
+        F.sum("units").alias("goods_num"), F.sum("records").alias("records"), F.sum("squares").alias("squares")).select(
+        "sku_id", "bucket_no", (s / n).alias("sku_mean"), F.coalesce(F.sqrt(variance), F.lit(0.0)).alias("sku_std"),
+        "goods_num", "records").join(spine.select("sku_id").distinct(), "sku_id")
 
 
 def _spine_buckets(spine: DataFrame, origin: dt.date, n_buckets: int) -> DataFrame:

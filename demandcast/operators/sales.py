@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField
 
-from demandcast.functions import day_key_literal, day_key_to_date, fail_when
+from demandcast.functions import fail_when
 from demandcast.operators.calendar import LABEL_DAYS, days
-from demandcast.operators.cleaning import type_sales
-from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span_by_key
+from demandcast.operators.cleaning import type_sales, typed_day
+from demandcast.operators.windows import DayWindows, expand_blocks, on_days, tag_blocks, within_span
 
 
 def spine_of(submit_example: DataFrame) -> DataFrame:
@@ -29,9 +29,39 @@ def strict_spine(submit_example: DataFrame) -> DataFrame:
 
 def sales_between(raw_sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Typed sale records with ``start <= data_date < end``; the bound is pushed to the scan."""
-    key = F.col("data_date")
-    kept = raw_sales.where((key >= day_key_literal(start)) & (key < day_key_literal(end)))
-    return type_sales(kept)
+    return type_sales(on_days(raw_sales, start, end))
+
+
+SALE_KEYS = ("data_date", "goods_id", "sku_id")
+SALE_SUMS = ("records", "units", "squares", "price_cents", "list_cents")
+
+
+def _cents(price: str) -> Column:
+    """A two-decimal price as whole cents: long sums are exact and much cheaper than decimal ones."""
+    return (F.col(price) * 100).cast("bigint")
+
+
+def sale_sums(sales: DataFrame) -> DataFrame:
+    """Sale records as columns to add up: records, units, their squares, and both prices in cents.
+
+    Daily sums of records, as :func:`daily_sale_sums` gives them, are returned as they
+    are, so whatever adds these columns up takes either.
+    """
+    if "records" in sales.columns:
+        return sales
+    units = F.col("goods_num")
+    return type_sales(sales).select(
+        *SALE_KEYS, F.lit(1).cast("bigint").alias("records"), units.alias("units"), (units * units).alias("squares"),
+        _cents("goods_price").alias("price_cents"), _cents("orginal_shop_price").alias("list_cents"))
+
+
+def daily_sale_sums(sales: DataFrame) -> DataFrame:
+    """Sale records folded to one row per day, goods and SKU.
+
+    Every total, mean and deviation over sale records follows from these rows,
+    so prices are parsed and records read once for all of them.
+    """
+    return sale_sums(sales).groupBy(*SALE_KEYS).agg(*[F.sum(c).alias(c) for c in SALE_SUMS])
 
 
 def sku_daily_sales(raw_sales: DataFrame) -> DataFrame:
@@ -62,11 +92,7 @@ def sku_sales_mean_std(raw_sales: DataFrame) -> DataFrame:
 
 def goods_daily_traffic(raw_traffic: DataFrame) -> DataFrame:
     """Traffic rows added up per goods and day, nulls counting as 0, with the row count."""
-    day = fail_when(day_key_to_date("data_date").isNull(),
-                    F.concat(F.lit("goodsdaily.data_date: cannot read value '"),
-                             F.coalesce(F.col("data_date").cast("string"), F.lit("null")), F.lit("'")),
-                    day_key_to_date("data_date"))
-    typed = raw_traffic.select("goods_id", day.alias("data_date"), *TRAFFIC_COUNTS)
+    typed = raw_traffic.select("goods_id", typed_day(raw_traffic, "goodsdaily"), *TRAFFIC_COUNTS)
     return typed.groupBy("goods_id", "data_date").agg(
         *[F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c in TRAFFIC_COUNTS],
         F.count(F.lit(1)).alias("row_count"))
@@ -91,10 +117,11 @@ def labels_for_anchors(raw_sales: DataFrame, spine: DataFrame, anchors: list[dt.
 
     All anchors are served by one scan: each record is tagged with its block,
     units are summed per SKU and block, and blocks are joined to label weeks.
+    Takes sale records or daily sums of them.
     """
     windows = label_windows(anchors, lead_days)
-    sales = type_sales(within_span_by_key(raw_sales, "data_date", windows)).select(
-        "sku_id", "data_date", "goods_num")
+    sales = sale_sums(within_span(raw_sales, "data_date", windows)).select(
+        "sku_id", "data_date", F.col("units").alias("goods_num"))
     partial = (tag_blocks(sales, "data_date", windows)
                .groupBy("sku_id", "_phase", "_block").agg(F.sum("goods_num").alias("goods_num")))
     per_week = (expand_blocks(partial, windows)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, IntegerType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from demandcast.functions import day_key_literal
 
@@ -100,14 +100,19 @@ class DayWindows:
                          for key in seen])
 
 
-def within_span_by_key(raw: DataFrame, day_key_col: str, windows: DayWindows) -> DataFrame:
-    """Keep rows whose integer ``yyyyMMdd`` key lies in the windows' overall span.
+def on_days(rows: DataFrame, start: dt.date, end: dt.date, day_col: str = "data_date") -> DataFrame:
+    """Keep rows with ``start <= day < end``; the day is an integer ``yyyyMMdd`` key or a date.
 
-    The literal bounds on the raw key reach the Parquet scan as pushed filters.
+    The literal bounds reach the Parquet scan as pushed filters.
     """
-    start, end = windows.span
-    key = F.col(day_key_col)
-    return raw.where((key >= day_key_literal(start)) & (key < day_key_literal(end)))
+    dated = isinstance(rows.schema[day_col].dataType, DateType)
+    low, high = (F.lit(d if dated else day_key_literal(d)) for d in (start, end))
+    return rows.where((F.col(day_col) >= low) & (F.col(day_col) < high))
+
+
+def within_span(rows: DataFrame, day_col: str, windows: DayWindows) -> DataFrame:
+    """Keep rows whose day lies in the windows' overall span."""
+    return on_days(rows, *windows.span, day_col)
 
 
 def tag_blocks(df: DataFrame, date_col: str, windows: DayWindows) -> DataFrame:

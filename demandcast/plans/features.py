@@ -21,7 +21,7 @@ from demandcast.operators.sales import sales_between, spine_of
 from demandcast.plans.sql import SPINE_CTE, TYPED_PROMOTIONS_CTE, TYPED_SALES_CTE, with_ctes
 from demandcast.session import output_dir
 from demandcast.sources.tables import inputs_mark
-from demandcast.sources import load_inputs, read_table, write_table
+from demandcast.sources import load_inputs, read_table
 
 DEFAULT_ANCHOR = dt.date(2018, 1, 1)
 DEFAULT_WEEKS = 5
@@ -146,21 +146,18 @@ def stored_anchors(spark: SparkSession, path: str) -> set[dt.date]:
             for r in rows}
 
 
-def build_feature_store(spark: SparkSession, data_dir: str, path: str, anchors: list[dt.date],
-                        rebuild: list[dt.date] | None = None) -> list[dt.date]:
+def build_feature_store(spark: SparkSession, data_dir: str, path: str, anchors: list[dt.date]) -> list[dt.date]:
     """Write the feature blocks of the anchors missing from the store at ``path``.
 
-    The store is partitioned by anchor and written with dynamic partition
-    overwrite: anchors in ``rebuild`` are replaced, anchors already stored are
-    kept, so a run stopped half way completes on restart without duplicates.
-    All missing anchors are built in one job.  Returns the anchors written.
+    The store is partitioned by anchor.  Anchors already stored are kept, and
+    Spark adds the others once all of them are written, so a stopped run
+    completes on restart without duplicates.  All missing anchors are built in
+    one job.  Returns the anchors written.
     """
     present = stored_anchors(spark, path)
-    redo = set(rebuild or [])
-    todo = sorted(a for a in set(anchors) if a not in present or a in redo)
+    todo = sorted(a for a in set(anchors) if a not in present)
     if todo:
-        blocks = _blocks(spark, data_dir, feat.feature_windows(todo))
-        write_table(blocks, path, partition_by=["anchor"], dynamic_partitions=True)
+        _blocks(spark, data_dir, feat.feature_windows(todo)).write.mode("append").partitionBy("anchor").parquet(path)
     return todo
 
 

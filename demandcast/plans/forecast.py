@@ -1,7 +1,8 @@
 """Training, backtesting and forecasting with one linear model per output week.
 
-A run builds the feature blocks of every calendar anchor once, in one job,
-and stores them; training, backtest and prediction all read that store.
+A run reads the sales once, folds them to daily sums and builds the features of
+every calendar anchor from these in one job; training, backtest and
+prediction all read what is stored.
 Model ``k`` is the least-squares fit, with intercept and no regularisation,
 of each spine SKU's label on its L2-normalised 104 features at train anchor
 ``k``.  It scores the features at verify anchor ``k`` (backtest) and at
@@ -12,8 +13,10 @@ become 0.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +24,16 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from demandcast.operators import evaluate, model, profiles
 from demandcast.operators.baseline import weekly_units_wide
-from demandcast.operators.calendar import ForecastCalendar, LABEL_DAYS, days, naive_weeks
+from demandcast.operators.calendar import ForecastCalendar, LABEL_DAYS, days, label_week, naive_weeks
 from demandcast.operators.cleaning import season_one_hot
 from demandcast.operators.features import FEATURES, WINDOW_WEEKS, wide_features, wide_column_names
-from demandcast.operators.sales import labels_for_anchors, spine_of, strict_spine
-from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span_by_key
-from demandcast.plans.features import (build_feature_store, multi_window_features_wide_sql, read_feature_store,
-                                       store_path)
+from demandcast.operators.features import feature_blocks, feature_windows
+from demandcast.operators.sales import daily_sale_sums, goods_daily_traffic, labels_for_anchors, spine_of, strict_spine
+from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span
+from demandcast.plans.features import multi_window_features_wide_sql
 from demandcast.session import output_dir
-from demandcast.sources import load_inputs, read_forecast_csv, write_forecast_csv, write_table
+from demandcast.sources import Inputs, load_inputs, read_forecast_csv, write_forecast_csv, write_table
+from demandcast.sources.stores import AnchorStore, fresh_name
 from demandcast.operators.cleaning import type_sales
 
 N_FEATURES = len(FEATURES) * len(WINDOW_WEEKS)
@@ -59,7 +63,7 @@ def forecast_calendar(spark: SparkSession, data_dir: str, calendar: ForecastCale
     wins = DayWindows((StructField("kind", StringType(), False), StructField("week_no", IntegerType(), False)),
                       tuple(windows))
     raw = load_inputs(spark, data_dir).goodsale
-    dates = type_sales(within_span_by_key(raw, "data_date", wins)).select("data_date")
+    dates = type_sales(within_span(raw, "data_date", wins)).select("data_date")
     per_block = tag_blocks(dates, "data_date", wins).groupBy("_phase", "_block").agg(F.count(F.lit(1)).alias("n"))
     counts = expand_blocks(per_block, wins).groupBy("week_no").agg(
         F.sum(F.when(F.col("kind") == "train", F.col("n"))).alias("train_label_rows"),
@@ -90,9 +94,13 @@ FROM cal"""
 class ForecastRun:
     """Shared state of one forecast run: inputs, the stored features and the fitted models.
 
-    ``work`` is the run's folder for its feature store, wide features and
-    model tables; every derived table is written there once and read back,
-    which cuts lineage and survives lost executors.
+    ``inputs`` defaults to the tables of ``data_dir``.  Sales and traffic are
+    read once and folded to daily sums; features, labels, actual units and the
+    cap all come from those.  ``work`` is the run's folder: every derived table is
+    written there and read back, which cuts lineage and survives lost
+    executors.  Features of an anchor are stored under the state of the
+    days and tables that they depend on, so a later run builds only the
+    anchors whose inputs have changed.
     """
 
     spark: SparkSession
@@ -100,82 +108,121 @@ class ForecastRun:
     calendar: ForecastCalendar = field(default_factory=ForecastCalendar)
     work: str | None = None
     strict: bool = False
-    _wide_ready: bool = False
+    inputs: Inputs | None = None
 
     def __post_init__(self):
         self.work = output_dir(self.spark, "forecast_run", self.work, self.data_dir)
-        self.inputs = load_inputs(self.spark, self.data_dir)
+        self.inputs = self.inputs or load_inputs(self.spark, self.data_dir)
         self.spine = (strict_spine if self.strict else spine_of)(self.inputs.submit_example)
-        self._fitted_leads: set[int] = set()
+        self._models: dict[int, str] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.work, name)
 
+    def own_table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` to a folder of this run and read them back."""
+        path = self.path(f"{name}/{fresh_name()}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def check_preconditions(self) -> None:
         """Fail on a repeated spine SKU, a repeated goods or a season outside 0 to 4."""
         for guarded in (self.spine, season_one_hot(self.inputs.goodsinfo)):
             # Every column is used, or Spark would leave the guards out.
             guarded.agg(F.max(F.xxhash64(*guarded.columns))).collect()
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """Daily sums of the sale records; sorted by day, so that a range of days skips most of each file."""
+        return self.own_table(daily_sale_sums(self.inputs.goodsale).sortWithinPartitions("data_date"), "daily_sales")
+
+    @cached_property
+    def traffic(self) -> DataFrame:
+        return self.own_table(goods_daily_traffic(self.inputs.goodsdaily).sortWithinPartitions("data_date"), "daily_traffic")
+
+    @cached_property
+    def _day_states(self) -> dict[dt.date, str]:
+        """A digest of the sales and traffic of every day; there is a row per day of the calendar, not of the data."""
+        both = [rows.groupBy("data_date").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("mark"))
+                for rows in (self.sales, self.traffic)]
+        digests = both[0].join(both[1], "data_date", "full")
+        return {day: f"{marks}" for day, *marks in digests.collect()}
+
+    @cached_property
+    def _table_state(self) -> str:
+        """A digest of the small tables that every anchor depends on."""
+        marks = []
+        for rows in (self.spine, self.inputs.goodsinfo.select("goods_id", "goods_season"), self.inputs.goods_promote):
+            # A sum, as rows may be repeated.
+            marks += rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        return f"{marks}"
+
+    def state(self, anchor: dt.date, lead_days: int | None = None) -> str:
+        """A name for the inputs of an anchor's features and, with ``lead_days``, of its labels."""
+        held = [(anchor - days(7 * max(WINDOW_WEEKS)), anchor)]
+        if lead_days is not None:
+            held.append(label_week(anchor + days(lead_days)))
+        seen = [(d, self._day_states[d]) for a, b in held for d in sorted(self._day_states) if a <= d < b]
+        return hashlib.sha1(f"{self._table_state}{seen}{lead_days}".encode()).hexdigest()
+
     def wide(self, anchors: list[dt.date] | None = None) -> DataFrame:
-        """``anchor, sku_id, features, normalized`` for the run's anchors, built once."""
-        if not self._wide_ready:
-            store = store_path(self.spark, self.data_dir, self.path("features"))
-            build_feature_store(self.spark, self.data_dir, store, self.calendar.all_anchors())
-            blocks = read_feature_store(self.spark, store, self.calendar.all_anchors()).join(
-                self.spine, "sku_id", "left_semi")
-            wide = wide_features(blocks)
-            wide = model.with_l2_normalized(wide, "features", "normalized")
-            write_table(wide, self.path("wide"), partition_by=["anchor"])
-            self._wide_ready = True
-        out = self.spark.read.parquet(self.path("wide")).withColumn("anchor", F.col("anchor").cast("date"))
-        if anchors is not None:
-            out = out.where(F.col("anchor").isin(*sorted(set(anchors))))
-        return out.select("anchor", "sku_id", "features", "normalized")
+        """``anchor, sku_id, features, normalized`` for the anchors; those of the calendar are built together."""
+        def build(missing: list[dt.date]) -> DataFrame:
+            blocks = feature_blocks(self.sales, self.traffic, self.inputs.goods_promote, self.inputs.goodsinfo,
+                                    self.spine, feature_windows(missing))
+            return model.with_l2_normalized(wide_features(blocks), "features", "normalized")
+
+        usual = self.calendar.all_anchors()
+        wanted = usual if anchors is None else sorted(set(anchors))
+        together = usual if {*wanted} <= {*usual} else wanted
+        rows = AnchorStore(self.spark, self.path("features")).read({a: self.state(a) for a in together}, build)
+        return rows.where(F.col("anchor").isin(*wanted)).select("anchor", "sku_id", "features", "normalized")
 
     def labels(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
-        return labels_for_anchors(self.inputs.goodsale, self.spine, anchors, lead_days).select(
+        return labels_for_anchors(self.sales, self.spine, anchors, lead_days).select(
             "anchor", "sku_id", F.col("goods_num").alias("label"))
 
     def _week_map(self, column: str) -> DataFrame:
         return F.broadcast(calendar_frame(self.spark, self.calendar).select(
             "week_no", F.col(column).alias("anchor")))
 
-    def examples(self, role: str, lead_days: int | None = None) -> DataFrame:
-        """``week_no, sku_id, anchor, label, features, normalized`` at the role's anchors.
+    def rows(self, role: str) -> DataFrame:
+        """``week_no, sku_id, anchor, features, normalized`` at the role's anchors.
 
         ``role`` is ``train``, ``verify`` or ``predict``.
         """
+        anchors = list(getattr(self.calendar, f"{role}_anchors")().values())
+        return self.wide(anchors).join(self._week_map(f"{role}_anchor"), "anchor", "inner").select(
+            "week_no", "sku_id", "anchor", "features", "normalized")
+
+    def examples(self, role: str, lead_days: int | None = None) -> DataFrame:
+        """The role's rows with their ``label``."""
         lead = self.calendar.lead_days if lead_days is None else lead_days
         anchors = list(getattr(self.calendar, f"{role}_anchors")().values())
-        rows = self.wide(anchors).join(self._week_map(f"{role}_anchor"), "anchor", "inner")
-        labelled = rows.join(self.labels(anchors, lead), ["anchor", "sku_id"], "left")
+        labelled = self.rows(role).join(self.labels(anchors, lead), ["anchor", "sku_id"], "left")
         return labelled.select("week_no", "sku_id", "anchor",
                                F.coalesce("label", F.lit(0).cast("bigint")).alias("label"),
                                "features", "normalized")
 
     def models(self, lead_days: int | None = None) -> DataFrame:
-        """The fitted coefficient table, one row per output week, written once per label lead.
-
-        The table is read afresh on every call: another run over the same
-        folder may have rewritten it, and a kept file listing would go stale.
-        """
+        """The fitted coefficient table, one row per output week, written once per run and label lead."""
         lead = self.calendar.lead_days if lead_days is None else lead_days
-        path = self.path(f"models_lead{lead}")
-        if lead not in self._fitted_leads:
+        if lead not in self._models:
             train = self.examples("train", lead).select(
                 "week_no", "label", F.col("normalized").alias("features"))
-            fitted = model.fit_weekly_models(train, N_FEATURES)
-            write_table(model.models_frame(self.spark, fitted), path)
-            self._fitted_leads.add(lead)
-        return self.spark.read.parquet(path)
+            path = self.path(f"models/lead{lead}-{fresh_name()}")
+            model.models_frame(self.spark, model.fit_weekly_models(train, N_FEATURES)).write.parquet(path)
+            self._models[lead] = path
+        return self.spark.read.parquet(self._models[lead])
 
     def scored(self, role: str, lead_days: int | None = None, model_week: int | None = None) -> DataFrame:
         """Clipped forecasts and labels at the role's anchors.
 
         With ``model_week`` every row is scored by that one model.
         """
-        rows = self.examples(role, lead_days)
+        return self._score(self.examples(role, lead_days), lead_days, model_week)
+
+    def _score(self, rows: DataFrame, lead_days: int | None = None, model_week: int | None = None) -> DataFrame:
         coefficients = self.models(lead_days)
         if model_week is not None:
             coefficients = coefficients.where(F.col("week_no") == model_week).drop("week_no")
@@ -188,7 +235,7 @@ class ForecastRun:
                              .withColumnRenamed("normalized", "features"), coefficients)
 
     def predictions(self) -> DataFrame:
-        return self.scored("predict").select("week_no", "sku_id", "forecast")
+        return self._score(self.rows("predict")).select("week_no", "sku_id", "forecast")
 
     def forecast_wide(self) -> DataFrame:
         return evaluate.to_wide(self.predictions(), "forecast")
@@ -291,11 +338,11 @@ def backtest_errors_by_sku(spark: SparkSession, data_dir: str, calendar: Forecas
 
 
 def _target_actuals(run: ForecastRun) -> DataFrame:
-    return weekly_units_wide(run.inputs.goodsale, run.spine, run.calendar.target_weeks())
+    return weekly_units_wide(run.sales, run.spine, run.calendar.target_weeks())
 
 
 def _envelope(run: ForecastRun) -> DataFrame:
-    return profiles.sku_weekly_envelope(run.inputs.goodsale, run.spine)
+    return profiles.sku_weekly_envelope(run.sales, run.spine)
 
 
 def _mse_sum(forecast: DataFrame, actual: DataFrame, name: str) -> DataFrame:
@@ -390,7 +437,7 @@ def compare_forecast_to_naive(spark: SparkSession, data_dir: str, calendar: Fore
     run = _run(spark, data_dir, calendar, output)
     model_fc = run.forecast_wide()
     capped = evaluate.cap_wide_forecast(model_fc, _envelope(run))
-    naive = weekly_units_wide(run.inputs.goodsale, run.spine, naive_weeks())
+    naive = weekly_units_wide(run.sales, run.spine, naive_weeks())
     actual = evaluate.to_long(_target_actuals(run), "actual")
 
     def by_week(fc: DataFrame, name: str) -> DataFrame:
