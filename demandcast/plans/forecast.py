@@ -31,6 +31,7 @@ from demandcast.operators.features import feature_blocks, feature_windows
 from demandcast.operators.sales import daily_sale_sums, goods_daily_traffic, labels_for_anchors, spine_of, strict_spine
 from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span
 from demandcast.plans.features import multi_window_features_wide_sql
+from demandcast.plans.preparation import prepare_inputs
 from demandcast.session import output_dir
 from demandcast.sources import Inputs, load_inputs, read_forecast_csv, write_forecast_csv, write_table
 from demandcast.sources.stores import AnchorStore, fresh_name
@@ -165,17 +166,18 @@ class ForecastRun:
         seen = [(d, self._day_states[d]) for a, b in held for d in sorted(self._day_states) if a <= d < b]
         return hashlib.sha1(f"{self._table_state}{seen}{lead_days}".encode()).hexdigest()
 
+    def build_rows(self, anchors: list[dt.date]) -> DataFrame:
+        """``anchor, sku_id, features, normalized``, computed and not stored."""
+        blocks = feature_blocks(self.sales, self.traffic, self.inputs.goods_promote, self.inputs.goodsinfo,
+                                self.spine, feature_windows(anchors))
+        return model.with_l2_normalized(wide_features(blocks), "features", "normalized")
+
     def wide(self, anchors: list[dt.date] | None = None) -> DataFrame:
         """``anchor, sku_id, features, normalized`` for the anchors; those of the calendar are built together."""
-        def build(missing: list[dt.date]) -> DataFrame:
-            blocks = feature_blocks(self.sales, self.traffic, self.inputs.goods_promote, self.inputs.goodsinfo,
-                                    self.spine, feature_windows(missing))
-            return model.with_l2_normalized(wide_features(blocks), "features", "normalized")
-
         usual = self.calendar.all_anchors()
         wanted = usual if anchors is None else sorted(set(anchors))
         together = usual if {*wanted} <= {*usual} else wanted
-        rows = AnchorStore(self.spark, self.path("features")).read({a: self.state(a) for a in together}, build)
+        rows = AnchorStore(self.spark, self.path("features")).read({a: self.state(a) for a in together}, self.build_rows)
         return rows.where(F.col("anchor").isin(*wanted)).select("anchor", "sku_id", "features", "normalized")
 
     def labels(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
@@ -319,6 +321,42 @@ def backtest_reference_mode(spark: SparkSession, data_dir: str, calendar: Foreca
     return weeks.agg(F.sum("mse").alias("verify_mse"))
 
 
+#: Positions within the 26 features of a window, by the table that they come from.
+SOURCES = {"sales": range(0, 7), "promotions": range(7, 9), "traffic": range(9, 21), "season": range(21, 26)}
+
+
+def _input_masks() -> dict[str, list[float]]:
+    """For each thing to leave out, 0.0 at its positions of the wide features and 1.0 elsewhere."""
+    size = len(FEATURES)
+    gone = {"nothing": set()} | {name: {i + size * w for i in own for w in range(len(WINDOW_WEEKS))} for name, own in SOURCES.items()}
+    gone |= {f"window {weeks}": set(range(size * w, size * (w + 1))) for w, weeks in enumerate(WINDOW_WEEKS)}
+    return {name: [0.0 if i in own else 1.0 for i in range(N_FEATURES)] for name, own in gone.items()}
+
+
+def backtest_without_inputs(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                            output: str | None = None) -> DataFrame:
+    """The backtest's error per output week with one source or window size left out, to see which earn their place.
+
+    What is left out counts as 0 in training and verification rows alike, before
+    they are scaled.  All 45 models are fitted in one pass over the training rows.
+    """
+    run = _run(spark, data_dir, calendar, output)
+    masks = _input_masks()
+    table = F.broadcast(spark.createDataFrame([(i, name, mask) for i, (name, mask) in enumerate(masks.items())],
+                                              "variant int, left_out string, mask array<double>"))
+
+    def masked(role: str) -> DataFrame:
+        rows = run.examples(role).select("week_no", "label", "features").crossJoin(table)
+        rows = rows.withColumn("features", F.zip_with("features", "mask", lambda x, m: x * m)).drop("mask")
+        scaled = model.with_l2_normalized(rows, "features", "features")
+        return scaled.withColumn("week_no", (F.col("week_no") * len(masks) + F.col("variant")).cast("int"))
+
+    models = run.own_table(model.solve(model.factors(masked("train"))), "models_without_inputs")
+    error = F.pow(F.col("label") - F.col("forecast"), 2)
+    return model.predict(masked("verify"), models).groupBy("left_out", "week_no").agg(F.avg(error).alias("mse")).select(
+        "left_out", F.floor(F.col("week_no") / len(masks)).cast("int").alias("week_no"), "mse")
+
+
 def backtest_errors_by_sku(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                            output: str | None = None) -> DataFrame:
     """Per spine SKU and output week of the backtest: actual units, the model forecast and its capped value.
@@ -377,6 +415,21 @@ def weekly_forecast(spark: SparkSession, data_dir: str, calendar: ForecastCalend
     return forecast
 
 
+def forecast_from_exports(spark: SparkSession, data_dir: str, output: str | None = None,
+                          calendar: ForecastCalendar | None = None) -> DataFrame:
+    """From the shop's raw exports to the weekly forecast in one job.
+
+    Prepares the tables of ``data_dir`` (``<name>.csv`` files or folders, or
+    Parquet), writes them and runs :func:`weekly_forecast` on the prepared
+    tables alone, so a goods' units count its spine SKUs only.  An unreadable
+    price or date fails the job and leaves earlier outputs as they were.
+    """
+    folder = output_dir(spark, "forecast_from_exports", output, data_dir)
+    prepared = os.path.join(folder, "prepared")
+    prepare_inputs(spark, data_dir, prepared)
+    return weekly_forecast(spark, prepared, calendar, os.path.join(folder, "run"))
+
+
 def weekly_forecast_report(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                            output: str | None = None) -> DataFrame:
     """Run the weekly forecast and return its one-row report.
@@ -397,6 +450,29 @@ def capped_weekly_forecast(spark: SparkSession, data_dir: str, calendar: Forecas
     return evaluate.cap_wide_forecast(run.forecast_wide(), _envelope(run))
 
 
+def forecast_range(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
+                   output: str | None = None, coverage: float = 0.9) -> DataFrame:
+    """The weekly forecast with a low and a high value between which actual units fall in ``coverage`` of cases.
+
+    The backtest shows how far actual units lie from forecasts of about the same
+    size (those that agree in the whole part of ``log2(1 + forecast)``), relative to ``1 + forecast``.  The
+    outer quantiles of these distances are laid around each forecast.  Sizes that the
+    backtest lacks take the quantiles of all.  ``low`` is never below 0.
+    """
+    run = _run(spark, data_dir, calendar, output)
+    size, scale = F.floor(F.log2(1 + F.col("forecast"))).cast("int"), 1 + F.col("forecast")
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    distance = F.percentile_approx((F.col("label") - F.col("forecast")) / scale, tails, 10_000)
+    backtest = run.own_table(run.scored("verify").select("label", "forecast", size.alias("size")), "range_backtest")
+    by_size = backtest.groupBy("size").agg(distance.alias("own"))
+    rows = run.predictions().withColumn("size", size).join(F.broadcast(by_size), "size", "left").crossJoin(
+        F.broadcast(backtest.agg(distance.alias("all"))))
+    tail = F.coalesce("own", "all")
+    return rows.select("sku_id", F.col("week_no").cast("int").alias("week_no"), "forecast",
+                       F.greatest(F.least(F.col("forecast"), F.col("forecast") + tail[0] * scale), F.lit(0.0)).alias("low"),
+                       F.greatest(F.col("forecast"), F.col("forecast") + tail[1] * scale).alias("high"))
+
+
 def forecast_by_goods(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                       output: str | None = None) -> DataFrame:
     """The weekly forecast summed per goods, with its number of spine SKUs, for buying per goods.

@@ -1,13 +1,14 @@
 """Preparing the inputs: typing sale records and promotions, subsetting to the spine.
 
 ``prepare_inputs`` is the entry point: it validates prices, day keys and
-promotion dates first (so a bad value fails the job before anything is
-written), then writes the five typed subset tables.
+promotion dates first, then writes the typed subset tables.  All jobs also run
+from the folder that it writes.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,17 @@ from pyspark.sql import functions as F
 from demandcast.operators import cleaning, subset, validation
 from demandcast.plans.sql import TYPED_PROMOTIONS_CTE, TYPED_SALES_CTE, with_ctes
 from demandcast.session import output_dir
-from demandcast.sources import load_inputs, read_table, write_table
+from demandcast.sources import load_inputs, read_table, write_table, write_tables
 
 
 def correct_goodsale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type raw sale records and write the corrected sales table.
 
-    Every price text and day key is validated first; the first bad one fails
-    the job naming its column, and nothing is written.  Returns the written
-    table read back.
+    Records are checked as they are written: a bad price text or day key fails
+    the job naming its column, and an earlier table stays.  Returns the
+    written table read back.
     """
-    raw = read_table(spark, data_dir, "goodsale")
-    typed = cleaning.correct_sales(raw)
+    typed = cleaning.type_sales(read_table(spark, data_dir, "goodsale"))
     path = os.path.join(output_dir(spark, "correct_goodsale", output, data_dir), "goodsale")
     write_table(typed, path)
     return spark.read.parquet(path)
@@ -44,16 +44,10 @@ NORMALIZE_PROMOTE_DATES_SQL = with_ctes(TYPED_PROMOTIONS_CTE) + "SELECT * FROM p
 
 
 def _write_counts(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    counts = []
-    for name, df in tables.items():
-        path = os.path.join(folder, name)
-        write_table(df, path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    write_tables({os.path.join(folder, name): df for name, df in tables.items()})
+    counts = [spark.read.parquet(os.path.join(folder, name)).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in subset.SUBSET_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def subset_to_spine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,13 +75,16 @@ def prepare_inputs(spark: SparkSession, data_dir: str, output: str | None = None
     """Correct sale prices, type promotion dates and write every input cut to the spine.
 
     Both cleaning rules are checked before any table is written, so a bad
-    value leaves no partly written output.  Output is replaced on a rerun.
+    value leaves no partly written output.  Output is replaced on a rerun.  The
+    spine is written too, so that every job can read the folder in place of the
+    raw inputs; the counts returned are those of the five tables that were cut.
     """
     inp = load_inputs(spark, data_dir)
     sales = cleaning.correct_sales(inp.goodsale)
     promos = cleaning.normalize_promotions(inp.goods_promote)
     parts = subset.subset_to_spine(inp.submit_example, inp.goods_sku_relation, sales,
                                    inp.goodsdaily, inp.goodsinfo, promos)
+    parts["submit_example"] = inp.submit_example
     return _write_counts(spark, parts, output_dir(spark, "prepare_inputs", output, data_dir))
 
 

@@ -2,10 +2,10 @@
 
 from demandcast.sources.schemas import RAW_SCHEMAS, TYPED_SALES_SCHEMA, FORECAST_SCHEMA
 from demandcast.sources.tables import read_table, read_csv_table, Inputs, load_inputs
-from demandcast.sources.sinks import write_table, write_forecast_csv, read_forecast_csv
+from demandcast.sources.sinks import write_table, write_tables, write_forecast_csv, read_forecast_csv
 
 __all__ = [
     "RAW_SCHEMAS", "TYPED_SALES_SCHEMA", "FORECAST_SCHEMA",
     "read_table", "read_csv_table", "Inputs", "load_inputs",
-    "write_table", "write_forecast_csv", "read_forecast_csv",
+    "write_table", "write_tables", "write_forecast_csv", "read_forecast_csv",
 ]

@@ -9,15 +9,16 @@ resumes where its last committed batch ended.
   it is committed, and rows committed earlier stay.
 * Running totals must absorb rows arriving late, after rows of later days, so
   no watermark may drop them.  Instead of an ever-growing state store, every
-  batch appends its own partial sums under its batch id (a replayed batch
-  overwrites its own part); the totals are the sum of the parts, read with one
-  aggregation.
+  batch stores its own partial sums under its batch id, and parts are folded as
+  they pile up (:class:`demandcast.sources.stores.BatchSums`); the totals are the
+  sum of a few parts, and a replayed batch counts once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ from demandcast.operators.cleaning import type_sales
 from demandcast.operators.sales import goods_daily_traffic
 from demandcast.session import output_dir
 from demandcast.sources.schemas import GOODSALE_RAW, GOODSDAILY_RAW
-
-BATCH_COLUMN = "batch_id"
+from demandcast.sources.stores import BatchSums
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, file_glob: str | None = None,
@@ -59,22 +59,19 @@ def ingest_corrected_sales(spark: SparkSession, source: str, table: str, checkpo
     return spark.read.parquet(table)
 
 
-def _append_partials(aggregate, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        part = aggregate(batch)
-        part.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH_COLUMN}={batch_id}"))
-
-    return write
-
-
-def _stream_partials(spark: SparkSession, stream: DataFrame, aggregate, table: str, checkpoint: str) -> None:
-    _run_available(stream.writeStream.foreachBatch(_append_partials(aggregate, table)), checkpoint)
-
+def stream_totals(spark: SparkSession, source: str, schema: StructType, aggregate: Callable[[DataFrame], DataFrame],
+                  keys: list[str], sums: list[str], table: str, checkpoint: str, file_glob: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add up what has arrived in ``source`` since the last call; returns the totals of all rows so far.
 
-def read_totals(spark: SparkSession, table: str, keys: list[str], sums: list[str]) -> DataFrame:
-    """Totals per key: the sum of every batch's partial sums."""
-    parts = spark.read.parquet(table)
-    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    ``aggregate`` gives a batch's ``sums`` per ``keys``.
+    """
+    store = BatchSums(spark, table, keys, sums)
+    stream = file_stream(spark, source, schema, file_glob, max_files_per_trigger)
+    _run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: store.add(aggregate(batch), batch_id)), checkpoint)
+    if not store.parts():
+        return aggregate(spark.createDataFrame([], schema)).select(*keys, *sums)
+    return store.totals()
 
 
 TRAFFIC_KEYS = ["goods_id", "data_date"]
@@ -84,9 +81,8 @@ TRAFFIC_SUMS = ["goods_click", "cart_click", "favorites_click", "sales_uv", "row
 def ingest_goods_daily_traffic(spark: SparkSession, source: str, table: str, checkpoint: str,
                                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-goods daily traffic totals while traffic rows stream in; returns the totals."""
-    stream = file_stream(spark, source, GOODSDAILY_RAW, file_glob, max_files_per_trigger)
-    _stream_partials(spark, stream, goods_daily_traffic, table, checkpoint)
-    return read_totals(spark, table, TRAFFIC_KEYS, TRAFFIC_SUMS)
+    return stream_totals(spark, source, GOODSDAILY_RAW, goods_daily_traffic, TRAFFIC_KEYS, TRAFFIC_SUMS,
+                         table, checkpoint, file_glob, max_files_per_trigger)
 
 
 WEEK_KEYS = ["sku_id", "week_start"]
@@ -104,9 +100,16 @@ def sku_week_partials(batch: DataFrame, origin: dt.date = BUCKET_ORIGIN) -> Data
 def ingest_sku_week_sales(spark: SparkSession, source: str, table: str, checkpoint: str,
                           file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep weekly units per SKU while sale records stream in; returns the totals."""
-    stream = file_stream(spark, source, GOODSALE_RAW, file_glob, max_files_per_trigger)
-    _stream_partials(spark, stream, sku_week_partials, table, checkpoint)
-    return read_totals(spark, table, WEEK_KEYS, WEEK_SUMS)
+    return stream_totals(spark, source, GOODSALE_RAW, sku_week_partials, WEEK_KEYS, WEEK_SUMS,
+                         table, checkpoint, file_glob, max_files_per_trigger)
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """The table ``name`` of ``data_dir`` as a stream's source, be it a file or a folder.
+
+    A stream takes a single file only by a pattern; this one matches no other table.
+    """
+    return os.path.join(data_dir, f"{name}[.]parquet")
 
 
 def _folders(spark: SparkSession, job: str, output: str | None, data_dir: str) -> tuple[str, str]:
@@ -117,19 +120,19 @@ def _folders(spark: SparkSession, job: str, output: str | None, data_dir: str) -
 def stream_correct_goodsale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into the corrected sales table."""
     table, checkpoint = _folders(spark, "stream_correct_goodsale", output, data_dir)
-    return ingest_corrected_sales(spark, os.path.join(data_dir, "goodsale*.parquet"), table, checkpoint)
+    return ingest_corrected_sales(spark, stream_source(data_dir, "goodsale"), table, checkpoint)
 
 
 def stream_goods_daily_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the traffic rows of ``data_dir`` into per-goods daily totals."""
     table, checkpoint = _folders(spark, "stream_goods_daily_traffic", output, data_dir)
-    return ingest_goods_daily_traffic(spark, os.path.join(data_dir, "goodsdaily*.parquet"), table, checkpoint)
+    return ingest_goods_daily_traffic(spark, stream_source(data_dir, "goodsdaily"), table, checkpoint)
 
 
 def stream_sku_week_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the sale records of ``data_dir`` into weekly units per SKU."""
     table, checkpoint = _folders(spark, "stream_sku_week_sales", output, data_dir)
-    return ingest_sku_week_sales(spark, os.path.join(data_dir, "goodsale*.parquet"), table, checkpoint)
+    return ingest_sku_week_sales(spark, stream_source(data_dir, "goodsale"), table, checkpoint)
 
 
 # Reference SQL of the weekly totals after the whole input has streamed in.

@@ -3,13 +3,18 @@
 import os
 import shutil
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import scale_dir
 from demandcast.functions.prices import price_from_text
 from demandcast.plans.features import store_path
-from demandcast.plans.forecast import ForecastRun
-from demandcast.sources import read_forecast_csv, write_forecast_csv
+from demandcast.operators.baseline import smoothed_levels
+from demandcast.plans.baseline import seasonal_naive_forecast, smoothed_average_forecast
+from demandcast.plans.forecast import ForecastRun, forecast_from_exports
+from demandcast.sources import (RAW_SCHEMAS, read_forecast_csv, read_table, write_forecast_csv, write_table,
+                                write_tables)
 from demandcast.streaming import ingest
 
 
@@ -60,3 +65,57 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, out_dir):
     got = ingest.stream_sku_week_sales(spark, out_dir, output=os.path.join(out_dir, "a"))
     want = ingest.stream_sku_week_sales(spark, scale_dir("sf0.001"), output=os.path.join(out_dir, "b"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_raw_csv_prepared_tables_and_parquet_give_one_forecast(spark, shop, out_dir):
+    """Ids with made-up oddities survive the exports, whose columns come in another order and in several files."""
+    odd = {"goods_sku_relation": "sku_id", "submit_example": "sku_id", "goodsale": "sku_id"}
+    for name, column in odd.items():
+        path = os.path.join(shop, f"{name}.parquet")
+        table = spark.read.parquet(path).toPandas()
+        ids = sorted(set(spark.read.parquet(os.path.join(scale_dir("sf0.001"), "submit_example.parquet")).toPandas()["sku_id"]))
+        renamed = dict(zip(ids, [' lead', 'trail ', 'q"uote"', 'com,ma', 'line\nbreak', 'back\\slash', "\\", '""']))
+        table[column] = table[column].map(lambda i: renamed.get(i, i))
+        spark.createDataFrame(table, RAW_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(out_dir, "odd", f"{name}.parquet"))
+    source = os.path.join(out_dir, "odd")
+    for name in ("goodsdaily", "goodsinfo", "goods_promote"):
+        shutil.copyfile(os.path.join(shop, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    exports = os.path.join(out_dir, "exports")
+    tables = {name: read_table(spark, source, name) for name in RAW_SCHEMAS}
+    write_tables({os.path.join(exports, f"{n}.csv"): t.select(t.columns[::-1]).repartition(3) for n, t in tables.items()}, "csv")
+    want = {tuple(r) for r in tables["goodsale"].distinct().collect()}
+    assert {tuple(r) for r in read_table(spark, exports, "goodsale").distinct().collect()} == want
+
+    from_csv, from_parquet = (forecast_from_exports(spark, d, os.path.join(out_dir, k)).toPandas().set_index("sku_id").sort_index()
+                              for k, d in (("a", exports), ("b", source)))
+    assert "line\nbreak" in from_csv.index and (from_csv.index == from_parquet.index).all()
+    assert np.allclose(from_csv, from_parquet, rtol=1e-3, atol=1e-2)
+    prepared = os.path.join(out_dir, "b", "prepared")
+    columns = ["sku_id", *[f"week{k}" for k in range(1, 6)]]
+    for job in (seasonal_naive_forecast, smoothed_average_forecast):
+        rows = [sorted(map(tuple, job(spark, d).select(columns).collect())) for d in (source, exports, prepared)]
+        assert rows[0] == rows[1] == rows[2]
+
+
+def test_stopped_write_leaves_the_earlier_table(spark, out_dir):
+    path = os.path.join(out_dir, "t")
+    write_table(spark.range(5), path)
+    with pytest.raises(Exception):
+        write_table(spark.range(5).select(F.raise_error(F.col("id").cast("string")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    write_table(spark.range(7), path)
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_smoothed_levels_equal_a_plain_loop():
+    units = np.random.default_rng(2).poisson(3, (20, 54)).astype(float)
+    units[0] = 0
+    for row, got in zip(units, smoothed_levels(units)):
+        tried = []
+        for f in (k / 10 for k in range(1, 10)):
+            levels = [row[0]]
+            for x in row[1:]:
+                levels.append(f * x + (1 - f) * levels[-1])
+            tried.append((sum((x - s) ** 2 for x, s in zip(row[1:50], levels)), levels[49:]))
+        best = next(levels for error, levels in tried if error <= min(e for e, _ in tried) * (1 + 1e-9))
+        assert np.allclose(got, best)

@@ -170,3 +170,32 @@ def test_runs_sharing_a_folder_do_not_break_each_other(spark, out_dir):
     second = forecast.ForecastRun(spark, d, work=out_dir)
     second.models()
     assert first.predictions().count() == before == second.spine.count() * 5
+
+
+def test_backtest_without_inputs_starts_from_the_backtest(spark, run_sf001):
+    d, work = run_sf001.data_dir, run_sf001.work
+    got = {(r["left_out"], r["week_no"]): r["mse"] for r in forecast.backtest_without_inputs(spark, d, output=work).collect()}
+    assert len(got) == 45
+    for r in forecast.backtest_by_week(spark, d, output=work).collect():
+        assert got["nothing", r["week_no"]] == pytest.approx(r["mse"], rel=1e-3)
+    # Week 1 without traffic, fitted plainly.
+    gone = [i for i in range(104) if 9 <= i % 26 < 21]
+    x, y = {}, {}
+    for role in ("train", "verify"):
+        rows = run_sf001.examples(role).where("week_no = 1").toPandas()
+        x[role], y[role] = np.vstack(rows["features"]), rows["label"].to_numpy(float)
+        x[role][:, gone] = 0
+        x[role] /= np.maximum(np.linalg.norm(x[role], axis=1, keepdims=True), 1e-300)
+    slopes = np.linalg.lstsq(x["train"] - x["train"].mean(axis=0), y["train"] - y["train"].mean(), rcond=None)[0]
+    fitted = np.maximum(y["train"].mean() + (x["verify"] - x["train"].mean(axis=0)) @ slopes, 0)
+    assert got["traffic", 1] == pytest.approx(np.mean((y["verify"] - fitted) ** 2), rel=1e-3)
+
+
+def test_forecast_range_holds_most_actual_units(spark, run_sf001):
+    d, work = run_sf001.data_dir, run_sf001.work
+    rows = forecast.forecast_range(spark, d, output=work).toPandas()
+    assert len(rows) == 5 * run_sf001.spine.count()
+    assert ((rows["low"] <= rows["forecast"]) & (rows["forecast"] <= rows["high"]) & (rows["low"] >= 0)).all()
+    actual = run_sf001.examples("predict").select("sku_id", "week_no", "label").toPandas()
+    both = rows.merge(actual, on=["sku_id", "week_no"])
+    assert ((both["low"] <= both["label"]) & (both["label"] <= both["high"])).mean() > 0.8
