@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark.sql import SparkSession
@@ -40,6 +41,8 @@ class PieceCoder:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in self.special}
         # The whole of what it gets is one pre-token.
         self._merge = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self._plain = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._ranks = ranks
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of ``text``, special tokens among them."""
@@ -53,6 +56,19 @@ class PieceCoder:
             return self._find(text)
         return [text[a:b] for _, (a, b) in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
+    def plain_ids(self, text: str) -> np.ndarray:
+        """The ids of ``text``, in which the strings of special tokens are nothing special."""
+        if SETTLED.fullmatch(text):
+            return self._plain.encode_to_numpy(text)
+        return np.array([i for piece in self._split_plain(text) for i in self._merge.encode_ordinary(piece)], np.uint32)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of every id; special tokens, which plain text never gives, have none."""
+        found = [b""] * (max([*self._ranks.values(), *self.special.values()]) + 1)
+        for token, i in self._ranks.items():
+            found[i] = token
+        return found
+
     def ids(self, piece: str) -> list[int]:
         """The ids of one pre-token."""
         if piece in self.special:

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.llm.alignment import align_tokenizers
+from demandcast.llm.bit_slices import find_top_products
 from demandcast.llm.exact_dedup import find_copies
 from demandcast.llm.language import identify_languages
 from demandcast.llm.mixing import mix_sources
@@ -19,15 +21,16 @@ from demandcast.llm.sharding import assign_shards
 from demandcast.llm.storage import read_input, stored
 from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.vectors import find_near_vectors
+from demandcast.llm.whitening import whiten_vectors
 
 #: Documents with more tokens don't fit a short context.
 TOKEN_LIMIT = 512
 SHARDS = 40
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE vocabulary in ``folder``, or else in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in ``folder``, or else in the one that TOKENIZER_DIR names; the byte-level BPE by default."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +92,20 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = assign_shards(assign_shards(sized, "doc_id", [1] * SHARDS), "doc_id", [1] * (SHARDS + 1), "grown_shard")
     slots = rank_in_groups(stored(placed, "shards"), ["shard"], ["doc_id"])
     return slots.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("rank").alias("slot"), "grown_shard")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, scaled to variance 1."""
+    return whiten_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one, among all others."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return find_top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    aligned = align_tokenizers(read_input(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file(name="piece_bpe_32k.model"))
+    return aligned.drop("groups")
