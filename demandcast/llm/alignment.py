@@ -11,12 +11,15 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
 from demandcast.llm.perfect_hash import PerfectHash
 from demandcast.llm.pieces import PieceCoder
+from demandcast.llm.storage import stored
 from demandcast.llm.tree_sums import tree_sum
 
+#: How ids are stored.
+ID = np.dtype("<u4")
 #: Tokens whose pairs are looked up at once.
 BLOCK = 200_000
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -47,33 +50,35 @@ class Aligner:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str) -> tuple[np.ndarray, ...] | None:
-        """The ids of both vocabularies, and for each common end the index of the token that ends there.
-
-        None where there is no text, or where the tokens do not spell it.
-        """
+    def ids(self, text: str | None) -> tuple[bytes, bytes]:
+        """The text's ids in both vocabularies; none where there is no text, or where they do not spell it."""
         if not text:
-            return None
-        b = self._pieces.encode(text)
-        whole = f" {text}".encode()
+            return b"", b""
+        b, whole = self._pieces.encode(text), f" {text}".encode()
         if b"".join(map(self._bytes.__getitem__, b)) != whole:
+            return b"", b""
+        a = self._coder.plain_ids(f" {text}")
+        return (a.astype(ID).tobytes(), np.array(b, ID).tobytes()) if self.a_size[a].sum() == len(whole) else (b"", b"")
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...] | None:
+        """The ids, and for each common end the indexes of the tokens that end there."""
+        if not len(a):
             return None
-        a, b = self._coder.plain_ids(f" {text}"), np.array(b)
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        if a_end[-1] != len(whole):
-            return None
-        ends = np.zeros(len(whole) + 1, bool)
+        ends = np.zeros(a_end[-1] + 1, bool)
         ends[b_end] = True
-        a_last = np.flatnonzero(ends[a_end])
-        return a, b, a_last, np.searchsorted(b_end, a_end[a_last])
+        both = ends[a_end]
+        ends[:] = False
+        ends[a_end] = True
+        return a, b, np.flatnonzero(both), np.flatnonzero(ends[b_end])
 
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[np.ndarray, ...] | None]]]:
-        """The aligned texts in blocks of some tokens, each with the place of its first text."""
+    def blocks(self, batch: pa.RecordBatch) -> Iterator[tuple[int, list[tuple[np.ndarray, ...] | None]]]:
+        """The aligned texts of a batch of ids, in blocks of some tokens, each with the place of its first text."""
         start, block, size = 0, [], 0
-        for i, text in enumerate(texts):
-            block.append(self.align(text.as_py()))
+        for i, (a, b) in enumerate(zip(batch.column("a"), batch.column("b"))):
+            block.append(self.align(np.frombuffer(a.as_buffer(), ID), np.frombuffer(b.as_buffer(), ID)))
             size += len(block[-1][0]) if block[-1] else 1
-            if size >= BLOCK or i + 1 == len(texts):
+            if size >= BLOCK or i + 1 == batch.num_rows:
                 yield start, block
                 start, block, size = i + 1, [], 0
 
@@ -121,9 +126,9 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str, id_col: st
     special tokens are plain text.  Where tokens of both end at the same byte, a group ends and
     the two tokens are linked.
 
-    The first pass adds up how often each pair of ids is linked: a task counts in a dense vector
-    indexed by the pairs' perfect hash, and the vectors are summed in a tree.  The second pass aligns each
-    text again and looks its links up; that costs less than keeping them.
+    Texts are coded once and their ids stored.  The first pass over these adds up how often each pair
+    of ids is linked: a task counts in a dense vector indexed by the pairs' perfect hash, and the
+    vectors are summed in a tree.  The second pass aligns the ids again and looks the links up.
 
     Returns the id, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links``, ``n_best`` (links whose
     pair is the B token's most frequent one, ties included), ``count_sum`` (over links) and
@@ -137,17 +142,29 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str, id_col: st
         files = context.broadcast((spec.read(), model.read()))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            aligner = _aligner(*files.value)
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                ids = [aligner.ids(text.as_py()) for text in part.column("text")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), *(pa.array(c, pa.binary()) for c in zip(*ids))], ["id", "a", "b"])
+
+    kind = texts.select("id").schema
+    coded = stored(texts.mapInArrow(code, StructType([*kind.fields]).add("a", "binary").add("b", "binary")), "token-ids")
+
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
         aligner, total = None, None
         for batch in batches:
             aligner = aligner or _aligner(*files.value)
             total = np.zeros(len(aligner.pairs.keys), np.int64) if total is None else total
-            for _, aligned in aligner.blocks(batch.column("text")):
+            for _, aligned in aligner.blocks(batch):
                 if found := [a for a in aligned if a]:
                     total += np.bincount(aligner.links(found), minlength=len(total))
         return total
 
-    counts = tree_sum(texts.select("text"), count)
+    counts = tree_sum(coded.select("a", "b"), count)
     shared = context.broadcast(counts)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +174,7 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str, id_col: st
                 aligner = _aligner(*files.value)
                 best = np.zeros(len(aligner.b_size), np.int64)
                 np.maximum.at(best, aligner.pairs.keys & 0xFFFFFFFF, shared.value)
-            for start, aligned in aligner.blocks(batch.column("text")):
+            for start, aligned in aligner.blocks(batch):
                 rows, groups = np.zeros((len(aligned), len(COLUMNS)), np.int64), [aligner.groups(a) if a else "" for a in aligned]
                 if found := [i for i, a in enumerate(aligned) if a]:
                     links = aligner.links([aligned[i] for i in found])
@@ -171,8 +188,8 @@ def align_tokenizers(docs: DataFrame, bpe_file: str, piece_file: str, id_col: st
                                                   pa.array(groups, pa.string()), pa.array(digests, pa.string())],
                                                  ["id", *COLUMNS, "groups", "groups_sha256"])
 
-    schema = texts.select("id").schema
+    schema = StructType([*kind.fields])
     for name in COLUMNS:
         schema = schema.add(name, LongType())
     schema = schema.add("groups", "string").add("groups_sha256", "string")
-    return texts.mapInArrow(look_up, schema).withColumnRenamed("id", id_col)
+    return coded.mapInArrow(look_up, schema).withColumnRenamed("id", id_col)

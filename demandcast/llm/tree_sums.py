@@ -21,8 +21,7 @@ def tree_sum(df: DataFrame, add: Callable[[Iterator[pa.RecordBatch]], np.ndarray
     """The sum of what ``add`` makes of the batches of each task of ``df``; None if no task gives anything.
 
     All arrays have one type and shape, which must not grow with the data.  They are
-    added in the order of the tasks, ``FAN`` at a time, so no task and not the driver
-    ever holds more of them.
+    added in the order of the tasks, ``FAN`` at a time; the driver gets the last sum only.
     """
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = add(batches)
@@ -36,7 +35,7 @@ def tree_sum(df: DataFrame, add: Callable[[Iterator[pa.RecordBatch]], np.ndarray
                          "total": pa.array([_sum(parts).tobytes()], pa.binary())}).select(["part", "total", "kind"])
 
     parts = stored(df.mapInArrow(first, f"{PART}, kind string"), "sums")
-    while parts.count() > FAN:
+    while parts.count() > 1:
         groups = parts.withColumn("at", F.col("part")).withColumn("part", F.floor(F.col("part") / FAN))
         parts = stored(groups.groupBy("part").applyInArrow(merge, f"{PART}, kind string"), "sums")
     rows = parts.withColumn("at", F.col("part")).toArrow()
