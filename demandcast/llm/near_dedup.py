@@ -23,6 +23,8 @@ MANTISSA = 10
 MARGIN = 0.2
 #: Documents of a cluster are compared in blocks of two chunks.
 CHUNK = 256
+#: Words of 64 bits that tell which texts are compared: 3 MB, whatever the corpus.
+WORDS = 1 << 18
 
 MULTIPLIERS = np.random.default_rng(20_240_229).integers(1, 2**63, BAND * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -134,6 +136,19 @@ def verified_links(sets: list[np.ndarray], similarity: float) -> np.ndarray:
             return label
 
 
+def with_ids_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``wanted``, and few others, without moving any.
+
+    Each wanted id sets one of a fixed number of bits.  The words that hold them are few enough to be
+    sent to every task at any size of the corpus; the more ids there are, the more others pass.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * WORDS))
+    word, bit = F.shiftrightunsigned(place, 6).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 * WORDS}) % 64 as int))")
+    held = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (rows.withColumn("_word", word).withColumn("_bit", bit).join(F.broadcast(held), "_word")
+            .where(F.col("_bit").bitwiseAND(F.col("_bits")) != 0).select(rows.columns))
+
+
 def find_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Group documents that are linked by near-equal sets of word runs, directly or by way of others.
@@ -200,7 +215,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, i
     blocks = (placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .where("own != other or chunks = 1")
               .select(F.col("node").alias("id"), "component", F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
-    found = texts.join(blocks, "id").groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
+    found = with_ids_of(texts, blocks).join(blocks, "id").groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
     groups = connected_components(found)
     component = F.coalesce("component", "first", "id")
     return (folded.join(groups, F.col("first") == F.col("node"), "left")

@@ -18,6 +18,27 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that ``stored`` has made in this process and that are still there.
+_made: list[str] = []
+
+
+def drop_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` has made so far in this process.
+
+    Call it only once every result that was derived from them is written elsewhere.
+    """
+    while _made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared folder, where it stays, and read it back."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -25,5 +46,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     costs a read of the files instead of the work behind them.
     """
     path = new_folder(df.sparkSession, name)
+    _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

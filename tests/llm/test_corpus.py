@@ -19,13 +19,13 @@ from demandcast.llm.components import connected_components
 from demandcast.llm.exact_dedup import find_copies, split_buckets
 from demandcast.llm.language import identify_languages
 from demandcast.llm.mixing import fit_counts, mix_sources, share_budget
-from demandcast.llm.near_dedup import find_near_copies
+from demandcast.llm.near_dedup import find_near_copies, with_ids_of
 from demandcast.llm.pieces import SETTLED, PieceCoder
 from demandcast.llm.quality import score_quality
 from demandcast.llm.repeated_text import remove_repeats
 from demandcast.llm.sharding import assign_shards
 from demandcast.llm.small_world import SmallWorld
-from demandcast.llm.storage import stored
+from demandcast.llm.storage import drop_stored, stored, written
 from demandcast.llm.vectors import find_near_vectors, find_neighbours, sufficient_beam
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, rank int, size string"
@@ -275,7 +275,7 @@ def test_pipeline_folds_repeated_rows_and_keeps_rows_without_id(spark, monkeypat
     rows = [(1, texts[0])] * 4 + [(None, t) for t in texts[1:4]] + [(i, texts[i]) for i in (4, 5)]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
     for _, stage in corpus_pipeline.STAGES[:4]:
-        docs = stored(stage(spark, docs, ""), "stage")
+        docs = written(stage(spark, docs, ""), "stage")
     assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
     assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 6
 
@@ -284,3 +284,25 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark):
     rows = [(1, "stone", None), (2, "日本", None), (3, None, "en"), (4, "1984 …", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    columns = ["copies", "copy", "copy_", "_row", "row", "rank", "size", "id", "kept"]
+    rows = [(i, f"a stone in the river number {i}", "en", f"s{i % 2}", 1, *range(len(columns))) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", "n_chars", *columns])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = written(stage(spark, docs, ""), "stage")
+        assert docs.columns[5:] == columns and docs.count()
+        assert {tuple(r)[5:] for r in docs.collect()} == {tuple(range(len(columns)))}
+
+
+def test_dropping_stored_tables_leaves_written_ones(spark):
+    kept = written(stored(spark.range(3), "a"), "b")
+    drop_stored(spark)
+    assert kept.count() == 3
+
+
+def test_texts_to_compare_are_found_by_their_bits(spark):
+    rows = spark.range(5_000).withColumn("text", F.lit("x"))
+    found = {r["id"] for r in with_ids_of(rows, spark.range(0, 5_000, 50)).collect()}
+    assert set(range(0, 5_000, 50)) <= found and len(found) < 120
