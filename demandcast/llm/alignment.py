@@ -18,8 +18,6 @@ from demandcast.llm.pieces import PieceCoder
 from demandcast.llm.storage import stored
 from demandcast.llm.tree_sums import tree_sum
 
-#: How ids are stored.
-ID = np.dtype("<u4")
 #: Tokens whose pairs are looked up at once.
 BLOCK = 200_000
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -39,6 +37,8 @@ class Aligner:
         b = [self._piece_bytes(i) for i in range(self._pieces.vocab_size())]
         a = self._coder.token_bytes()
         self._bytes = b
+        #: How ids are stored.
+        self.kind = np.dtype("<u2" if max(len(a), len(b)) <= 1 << 16 else "<u4")
         self.a_size, self.b_size = (np.array([len(t) for t in tokens]) for tokens in (a, b))
         self.pairs = PerfectHash(np.array([i << 32 | j for i, j in _suffixes(a, b)] + [j << 32 | i for i, j in _suffixes(b, a)]))
         # Every id as text, with what may follow it.
@@ -58,7 +58,7 @@ class Aligner:
         if b"".join(map(self._bytes.__getitem__, b)) != whole:
             return b"", b""
         a = self._coder.plain_ids(f" {text}")
-        return (a.astype(ID).tobytes(), np.array(b, ID).tobytes()) if self.a_size[a].sum() == len(whole) else (b"", b"")
+        return (a.astype(self.kind).tobytes(), np.array(b, self.kind).tobytes()) if self.a_size[a].sum() == len(whole) else (b"", b"")
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...] | None:
         """The ids, and for each common end the indexes of the tokens that end there."""
@@ -76,7 +76,7 @@ class Aligner:
         """The aligned texts of a batch of ids, in blocks of some tokens, each with the place of its first text."""
         start, block, size = 0, [], 0
         for i, (a, b) in enumerate(zip(batch.column("a"), batch.column("b"))):
-            block.append(self.align(np.frombuffer(a.as_buffer(), ID), np.frombuffer(b.as_buffer(), ID)))
+            block.append(self.align(np.frombuffer(a.as_buffer(), self.kind), np.frombuffer(b.as_buffer(), self.kind)))
             size += len(block[-1][0]) if block[-1] else 1
             if size >= BLOCK or i + 1 == batch.num_rows:
                 yield start, block
@@ -84,7 +84,7 @@ class Aligner:
 
     def links(self, aligned: list[tuple[np.ndarray, ...]]) -> np.ndarray:
         """The numbers of the linked pairs of all these texts, in order."""
-        number = self.pairs(np.concatenate([a[a_last].astype(np.int64) << 32 | b[b_last] for a, b, a_last, b_last in aligned]))
+        number = self.pairs(np.concatenate([a[a_last].astype(np.int64) << 32 | b[b_last].astype(np.int64) for a, b, a_last, b_last in aligned]))
         if (number < 0).any():
             raise ValueError("tokens end together that share no suffix")
         return number
