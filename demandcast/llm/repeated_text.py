@@ -96,12 +96,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_sha256`` and ``kept_text`` (binary: a cut may split a
-    character).  Null texts count as empty.  Rows that share an id should have
-    the same text, and count as repeats of each other; a row without id is
-    compared but not cut.  An empty table gives an empty result.
+    character).  Null texts count as empty.  Rows are documents of their own even
+    if they share an id or have none; such tables are numbered first.  Other columns
+    are not read.  An empty table gives an empty result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
+    rows = docs.select(F.col(id_col).alias("own"), F.col(text_col).alias("text"))
+    if not rows.groupBy("own").count().where("count > 1 or own is null").isEmpty():
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
+        found = remove_repeats(rows, length, "row", "text", crowd)
+        return found.join(rows.select("row", F.col("own").alias(id_col)), "row").select(id_col, *found.columns[1:])
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     id_type = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()

@@ -306,3 +306,14 @@ def test_texts_to_compare_are_found_by_their_bits(spark):
     rows = spark.range(5_000).withColumn("text", F.lit("x"))
     found = {r["id"] for r in with_ids_of(rows, spark.range(0, 5_000, 50)).collect()}
     assert set(range(0, 5_000, 50)) <= found and len(found) < 120
+
+
+def test_repeats_in_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(8)
+    own = ["".join(rng.choices("abcdefgh", k=900)) for _ in range(4)]
+    passage = "".join(rng.choices("abcdefgh", k=500))
+    rows = [(1, own[0] + passage), (1, passage + own[1][:30]), (None, own[2] + passage), (None, own[3]), (2, None)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 400).collect()
+    # A letter next to the passage may agree by chance.
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"] // 10) for r in got) == [
+        (0, 900, 0), (0, 1400, 50), (1, 530, 50), (1, 1400, 50), (2, 0, 0)]
