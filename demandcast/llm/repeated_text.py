@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.storage import stored
+from demandcast.llm.storage import rows_with_keys, stored
 
 #: The first buckets hold strings of so many bytes.
 GRAM = 128
@@ -213,16 +213,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
     found = stored(texts.mapInArrow(find_anchors, f"id {kind}, gram long, context long, at long, first long, last long"), "anchors")
-    shared = found.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("gram")
-    found = stored(found.join(shared, "gram"), "shared-anchors")
-    contexts = stored(found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("rows"),
-                                                           F.min(F.struct("id", "at", "first", "last")).alias("place")), "contexts")
-    whole = found.join(contexts.where("rows > 1").select("gram", "context"), ["gram", "context"])
+    rows = F.count(F.lit(1)).alias("rows")
+    shared = stored(found.groupBy("gram").agg(rows).where("rows > 1"), "shared-grams")
+    found = stored(rows_with_keys(found, shared, ["gram"], "rows"), "shared-anchors")
+    contexts = stored(found.groupBy("gram", "context").agg(rows, F.min(F.struct("id", "at", "first", "last")).alias("place")), "contexts")
+    whole = rows_with_keys(found, contexts.where("rows > 1"), ["gram", "context"], "rows")
     whole = whole.select("id", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
-    unlike = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
-    places = contexts.join(unlike, "gram").select(
-        "place.id", F.struct("gram", (F.col("contexts") > crowd).alias("crowded"), "place.at", "place.first", "place.last").alias("place"))
+    unlike = stored(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1"), "unlike-contexts")
+    few, many = (rows_with_keys(contexts, unlike.where(size), ["gram"], "contexts").withColumn("crowded", F.lit(crowded))
+                 for crowded, size in ((False, F.col("contexts") <= crowd), (True, F.col("contexts") > crowd)))
+    places = few.union(many).select("place.id", F.struct("gram", "crowded", "place.at", "place.first", "place.last").alias("place"))
     places = places.groupBy("id").agg(F.collect_list("place").alias("places"))
     open_ = stored(texts.join(places, "id").mapInArrow(fetch, f"id {kind}, gram long, crowded boolean, at long, first long, data binary"),
                    "open-contexts")
@@ -238,13 +239,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     for step in RANGES:
         pieces = stored(todo.mapInArrow(split(step), f"id {kind}, at long, first long, begin long, last long, core long, hull long"),
                         "ranges")
-        hulls = stored(pieces.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("rows"),
-                                                          F.min(F.struct("id", "at", "first", "begin", "last")).alias("place")), "hulls")
-        again = pieces.join(hulls.where("rows > 1").select("core", "hull"), ["core", "hull"])
+        hulls = stored(pieces.groupBy("core", "hull").agg(rows, F.min(F.struct("id", "at", "first", "begin", "last")).alias("place")),
+                       "hulls")
+        again = rows_with_keys(pieces, hulls.where("rows > 1"), ["core", "hull"], "rows")
         repeats = repeats.union(again.select("id", "begin", F.col("last") + length))
         # One of each hull goes on, as it may share strings with others that have the same core.
-        unlike = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls")).where("hulls > 1")
-        ranges = hulls.join(unlike, "core").groupBy("place.id", "place.at", "place.first").agg(
+        unlike = stored(hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls")).where("hulls > 1"), "unlike-hulls")
+        ranges = rows_with_keys(hulls, unlike, ["core"], "hulls").groupBy("place.id", "place.at", "place.first").agg(
             F.collect_list(F.struct("place.begin", "place.last")).alias("ranges"))
         todo = crowded.join(ranges, ["id", "at", "first"])
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.session import checkpoint_dir
 
+#: A key with more than one in so many rows is frequent, so there are fewer than that many frequent keys.
+FREQUENT = 1_000
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -49,3 +53,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, names: list[str], count: str) -> DataFrame:
+    """The ``rows`` whose key is among ``keys``, without gathering all rows of a frequent key in one task.
+
+    ``keys`` has each key once; ``count`` names its column with how many rows the key has.  The few
+    frequent keys are sent to every task, and only rows of the others move.  Both tables are read
+    more than once, so store what is costly to make.
+    """
+    frequent = F.col(count) * FREQUENT > (keys.agg(F.sum(count)).first()[0] or 0)
+    sent = F.broadcast(keys.where(frequent).select(names))
+    others = rows.join(sent, names, "left_anti").join(keys.where(~frequent).select(names), names, "left_semi")
+    return rows.join(sent, names, "left_semi").unionByName(others)
