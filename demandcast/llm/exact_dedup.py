@@ -7,13 +7,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.storage import new_folder, stored
+from demandcast.llm.storage import FREQUENT, new_folder, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The directory looks at so many leading bits of a key at most.
 DIRECTORY_BITS = 14
 #: Distinct texts that a bucket may hold before it splits.
 BUCKET_TEXTS = 50_000
+#: Words of 64 bits that tell which keys are repeated: 3 MB, whatever the corpus.
+WORDS = 1 << 18
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -51,13 +53,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 key: Callable[[Column], Column] = F.xxhash64, capacity: int = BUCKET_TEXTS) -> DataFrame:
     """Group documents whose texts are the same bytes once A to Z are lower-cased.
 
-    Equal texts are folded together where they are read and then at the task
-    that owns their key, which compares their bytes; so a text costs one row
-    per task however many copies it has.  The distinct texts' entries go into
-    an index in the shared folder: a file folder per bucket of an extendible
-    hash directory.  Entries of different texts with the same key are chained
-    in their bucket.  Every document then looks up its key, and those under a
-    chained key also compare their text's digest with the chain's entries.
+    The keys are counted first, without the texts.  A text whose key is its own has no
+    copies and stays where it is.  The repeated keys lay out an extendible hash directory,
+    whose buckets are file folders in the shared folder.  Texts under these keys move to be compared byte by
+    byte; copies are folded where they are read, so a text costs one row per
+    task however many it has.  Each distinct text becomes an entry in its key's bucket, and
+    different texts with the same key are chained there.  Every document then looks up its entry by
+    key and digest.
 
     Returns one row per document: the id, ``keep_id`` (the largest id among its
     copies), ``group_size``, ``kept`` and ``text_sha256`` of the lower-cased
@@ -67,28 +69,40 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     gives an empty result.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), fold_ascii_case(F.col(text_col)).alias("body"))
-    keyed = texts.withColumn("key", key(F.col("body")))
-    entries = stored(
-        keyed.groupBy("key", "body").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", "keep_id", "group_size", F.sha2("body", 256).alias("text_sha256")), "copy-entries")
+    texts = docs.select(F.col(id_col).alias("id"), fold_ascii_case(F.col(text_col)).alias("body")).withColumn("key", key(F.col("body")))
+    rows = stored(texts.select("id", "key", F.sha2("body", 256).alias("text_sha256")), "copy-keys")
+    repeated = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"), "repeated-keys")
 
     cell = F.shiftrightunsigned(F.col("key"), 64 - DIRECTORY_BITS).cast("int")
-    counts = entries.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("texts"))
+    counts = repeated.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("keys"))
     # At most 2**DIRECTORY_BITS rows, whatever the number of documents.
-    directory = split_buckets({r["cell"]: r["texts"] for r in counts.collect()}, capacity)
+    directory = split_buckets({r["cell"]: r["keys"] for r in counts.collect()}, capacity)
     directory = spark.createDataFrame(directory, "cell int, bucket int")
     index = new_folder(spark, "copy-index")
-    (entries.withColumn("cell", cell).join(F.broadcast(directory), "cell").drop("cell")
+    (_with_marked_keys(texts, repeated).withColumn("cell", cell).join(F.broadcast(directory), "cell")
+     .groupBy("bucket", "key", "body").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+     .select("bucket", "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
      .repartition("bucket").sortWithinPartitions("bucket", "key").write.partitionBy("bucket").parquet(index))
-    index = spark.read.schema("key long, keep_id long, group_size long, text_sha256 string, bucket int").parquet(index)
-
-    chained = index.groupBy("key").agg(F.count(F.lit(1)).alias("chain")).where("chain > 1").select("key")
-    looked_up = keyed.select("id", "key")
-    if chained.isEmpty():
-        found = looked_up.join(index, "key")
-    else:
-        digest = keyed.select("id", "key", F.sha2("body", 256).alias("digest"))
-        found = (digest.join(index, (digest["key"] == index["key"]) & (F.col("digest") == F.col("text_sha256"))))
-    kept = F.col("id").eqNullSafe(F.col("keep_id"))
-    return found.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    kind = docs.schema[id_col].dataType.simpleString()
+    index = spark.read.schema(f"key long, text_sha256 string, keep_id {kind}, group_size long, bucket int").parquet(index).drop("bucket")
+
+    # Entries of very large groups, fewer than FREQUENT, are sent to every task, so that no task gets all of a group.
+    entry, large = ["key", "text_sha256"], F.col("group_size") * FREQUENT > rows.count()
+    sent = F.broadcast(index.where(large))
+    others = rows.join(sent.select(entry), entry, "left_anti").join(index.where(~large), entry, "left")
+    found = rows.join(sent, entry).unionByName(others)
+    keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    return found.select(F.col("id").alias(id_col), keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+                        F.col("id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
+
+
+def _with_marked_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``texts`` whose key is in ``keys``, and few others, without moving any.
+
+    Each key sets one of a fixed number of bits, which are sent to every task.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(64 * WORDS))
+    word, bit = F.shiftrightunsigned(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(key), {64 * WORDS}) % 64 as int))")
+    marks = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
+            .where(bit.bitwiseAND(F.col("bits")) != 0).select(texts.columns))
