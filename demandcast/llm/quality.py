@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from demandcast.llm.ranking import rank_in_groups
 from demandcast.llm.storage import stored
 
-#: Labelled documents to fit on, and unlabelled ones for the views to label for each other, at most (on average).
-LABELLED, POOL = 20_000, 20_000
+#: Labelled documents to fit on, and those that a view labels for the other in a round, at most (on average).
+LABELLED, TAUGHT = 20_000, 20_000
 #: Rounds of exchange, and how sure a view must be of a label that it hands on.
 ROUNDS, SURE = 2, 0.95
 #: Steps of each fit, and the tasks that share it: the sample is small, so more would only wait for each other.
@@ -57,18 +57,37 @@ def _odds(rows: DataFrame, model: Model, name: str) -> DataFrame:
     return model.transform(rows).withColumn(name, vector_to_array("_raw")[1]).drop("_raw", "_sure", "_guess")
 
 
+def _sampling(classes: dict[float, int], limit: int) -> tuple[Column, Column]:
+    """The share of each class of ``good`` to take, and the weight that restores the classes' sizes.
+
+    At most ``limit`` rows are taken, and a rare class is taken whole.
+    """
+    taken: dict[float, float] = {}
+    for good, count in sorted(classes.items(), key=lambda c: c[1]):
+        taken[good] = min(count, (limit - sum(taken.values())) / (len(classes) - len(taken)))
+    share, weight, mean = F.lit(0.0), F.lit(0.0), sum(taken.values()) / max(sum(classes.values()), 1)
+    for good, count in classes.items():
+        share = F.when(F.col("good") == good, taken[good] / count).otherwise(share)
+        weight = F.when(F.col("good") == good, count / taken[good] * mean).otherwise(weight)
+    return share, weight
+
+
+def _class_sizes(rows: DataFrame) -> dict[float, int]:
+    return {row["good"]: row["count"] for row in rows.groupBy("good").count().collect()}
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   place: tuple[str, ...] = ("source", "lang"), label_col: str = "quality", seed: int = 0) -> DataFrame:
     """Score every document, from 0 to 1, by how likely it is a good one.
 
     One classifier reads the words, the other knows only the page: where it is
     from and how it is laid out.  Both start from the labelled documents.  In each round
-    either labels documents of an unlabelled pool, and those it is sure of join
+    either judges all unlabelled documents, and of those it is sure of, up to ``TAUGHT`` join
     the other's next training set.  A fifth of the labelled documents is kept out of that
     to calibrate the two, whose calibrated log-odds are then averaged.
 
     ``labels`` has the id and ``label_col`` (1 good, 0 bad).  The models are fitted
-    on samples of at most about ``LABELLED`` and ``POOL`` documents, picked by hash; all
+    on a sample of at most about ``LABELLED`` labelled documents, picked by hash; all
     documents are scored.  A rare class is sampled whole, and weights restore the
     classes' shares; each class has its part in the calibration.  Returns the id, ``score``, ``content_score``,
     ``page_score`` and ``good`` (score at least a half).  Null texts count as
@@ -79,36 +98,42 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *place)
     marks = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("good"))
     marks = stored(marks.join(docs.select("id"), "id", "left_semi"), "quality-labels")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / (1 << 30)
-    classes = {row["good"]: row["count"] for row in marks.groupBy("good").count().collect()}
-    known, total, taken = sum(classes.values()), docs.count(), {}
-    for good, count in sorted(classes.items(), key=lambda c: c[1]):
-        taken[good] = min(count, (LABELLED - sum(taken.values())) / (len(classes) - len(taken)))
+    classes = _class_sizes(marks)
     if len(classes) < 2:
         empty = F.lit(None).cast("double")
         return docs.select(F.col("id").alias(id_col), empty.alias("score"), empty.alias("content_score"),
                            empty.alias("page_score"), F.lit(None).cast("boolean").alias("good"))
-    part, weight = F.lit(0.0), F.lit(0.0)
-    for good, count in classes.items():
-        part = F.when(F.col("good") == good, taken[good] / count).otherwise(part)
-        weight = F.when(F.col("good") == good, count / taken[good] * sum(taken.values()) / known).otherwise(weight)
-    chosen = (rank_in_groups(marks.where(draw < part), ["good"], ["id"], seed)
+
+    def draw(turn: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed + turn), "id"), F.lit(1 << 30)) / (1 << 30)
+
+    def with_views(chosen: DataFrame, name: str) -> DataFrame:
+        # The chosen are few at any size of the corpus, so the texts stay where they are.
+        return stored(add_views(docs.join(F.broadcast(chosen), "id"), "text", list(place)).select(*chosen.columns, *views), name)
+
+    views, sure = ("content", "page"), math.log(SURE / (1 - SURE))
+    share, weight = _sampling(classes, LABELLED)
+    chosen = (rank_in_groups(marks.where(draw(0) < share), ["good"], ["id"], seed)
               .select("id", "good", weight.alias("weight"), (F.col("rank") % 5).cast("int").alias("fold")))
-    named = (docs.select("id").where(draw < POOL / max(total - known, 1)).join(marks, "id", "left_anti")
-             .select("id", F.lit(None).cast("double").alias("good"), F.lit(1.0).alias("weight"), F.lit(None).cast("int").alias("fold")))
-    sample = stored(add_views(docs.join(chosen.union(named), "id"), "text", list(place))
-                    .select("id", "good", "weight", "content", "page", "fold"), "quality-sample")
+    sample = with_views(chosen, "quality-sample")
     # The only document of a class serves both to learn from and to calibrate.
     alone = F.col("good").isin([good for good, count in classes.items() if count == 1])
-    train, check = sample.where(F.col("good").isNotNull() & ((F.col("fold") > 0) | alone)), sample.where("fold = 0")
-    pool = sample.where("good is null").drop("good")
-    views, sure = ("content", "page"), math.log(SURE / (1 - SURE))
+    train, check = sample.where((F.col("fold") > 0) | alone).drop("fold"), sample.where("fold = 0")
     models = {v: _fit(train, v) for v in views}
-    for _ in range(ROUNDS):
-        told = {v: _odds(pool, models[v], "odds").where(F.abs("odds") > sure).withColumn("good", (F.col("odds") > 0).cast("double")) for v in views}
-        models = {v: _fit(train.unionByName(told[w].select(train.columns)), v) for v, w in zip(views, reversed(views))}
-    scored = add_views(docs, "text", list(place))
-    odds = {}
+    viewed = add_views(docs, "text", list(place))
+    for turn in range(1, ROUNDS + 1):
+        judged = viewed
+        for v in views:
+            judged = _odds(judged, models[v], f"{v}_odds")
+        judged = stored(judged.select("id", *(f"{v}_odds" for v in views)).join(marks, "id", "left_anti"), "quality-odds")
+        taught = {}
+        for v, other in zip(views, reversed(views)):
+            odds = F.col(f"{other}_odds")
+            told = judged.where(F.abs(odds) > sure).groupBy("id").agg((F.max(odds) > 0).cast("double").alias("good"))
+            share, weight = _sampling(_class_sizes(told), TAUGHT)
+            taught[v] = with_views(told.where(draw(turn) < share).withColumn("weight", weight), f"taught-{v}")
+        models = {v: _fit(train.unionByName(taught[v]), v) for v in views}
+    scored, odds = viewed, {}
     for view in views:
         # One factor and one shift turn a view's log-odds into those seen in the documents kept out.
         seen = VectorAssembler(inputCols=["odds"], outputCol="only").transform(_odds(check, models[view], "odds"))
