@@ -25,7 +25,7 @@ from demandcast.llm.quality import score_quality
 from demandcast.llm.repeated_text import remove_repeats
 from demandcast.llm.sharding import assign_shards
 from demandcast.llm.small_world import SmallWorld
-from demandcast.llm.storage import drop_stored, stored, written
+from demandcast.llm.storage import drop_stored, rows_with_keys, stored, written
 from demandcast.llm.vectors import find_near_vectors, find_neighbours, sufficient_beam
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, id long, rank int, size string"
@@ -317,3 +317,12 @@ def test_repeats_in_rows_that_share_an_id_or_have_none(spark):
     # A letter next to the passage may agree by chance.
     assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"] // 10) for r in got) == [
         (0, 900, 0), (0, 1400, 50), (1, 530, 50), (1, 1400, 50), (2, 0, 0)]
+
+
+def test_rows_of_frequent_and_rare_keys_are_found(spark):
+    # Key 0 has half of all rows, the others a few each.
+    rows = spark.range(6_000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1_500))
+    sizes = rows.groupBy("key").count()
+    wanted = {r["key"] for r in sizes.collect() if r["key"] % 3 == 0}
+    got = rows_with_keys(rows, sizes.where("key % 3 = 0"), ["key"], "count").collect()
+    assert sorted(r["id"] for r in got) == sorted(r["id"] for r in rows.collect() if r["key"] in wanted)
