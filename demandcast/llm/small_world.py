@@ -16,10 +16,13 @@ class SmallWorld:
     Layer k holds the first ``len(vectors) / THINNING**k`` nodes, so a node has
     the same number in all of them.  Nodes join in batches, linked to near ones
     that lie in different directions, which keeps dense groups reachable.
+    ``layers`` are those of a graph that was built before over the same vectors.
     """
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors, self.layers, size = vectors, [], len(vectors)
+    def __init__(self, vectors: np.ndarray, layers: list[np.ndarray] | None = None):
+        self.vectors, self.layers, size = vectors, layers or [], len(vectors)
+        if layers:
+            return
         sizes = [size]
         while sizes[-1] > 2 * BATCH:
             sizes.append(-(-sizes[-1] // THINNING))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ SHARDS, SHARD_VECTORS = 8, 200_000
 #: Width of the first search, nodes that a graph is tried on, queries checked against all of a shard, and the share
 #: of nodes and links that must be found.
 BEAM, TRIED, AUDITED, RECALL = 48, 512, 64, 0.99
+#: Bytes of a graph that are sent in one row, and vectors that a graph is searched for at a time.
+PIECE, ASKED = 4_000_000, 8_192
 
 
 def _linked(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,15 +102,71 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _pieces(value: object, size: int) -> list[bytes]:
+    """``value`` as rows that no task has to hold more than a few of, whatever the size of a graph."""
+    packed = pickle.dumps(value, protocol=5)
+    return [packed[a:a + size] for a in range(0, len(packed), size)]
+
+
+def _whole(pieces: dict[int, bytes]) -> tuple:
+    return pickle.loads(b"".join(pieces.pop(place) for place in sorted(pieces)))
+
+
+def join_groups(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest node of each node's group, once the groups of ``a`` and ``b`` are joined pair by pair."""
+    while True:
+        one, other = label[a], label[b]
+        apart = one != other
+        if not apart.any():
+            return label
+        np.minimum.at(label, np.maximum(one, other)[apart], np.minimum(one, other)[apart])
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def _links(graph: SmallWorld, beam: int, exact: np.ndarray, ids: np.ndarray, copies: np.ndarray, asked: np.ndarray,
+           asked_ids: np.ndarray, asked_copies: np.ndarray, same: bool, cosine: float) -> pa.Table:
+    """Link counts and a tree of the links between the ``asked`` vectors and the graph's.
+
+    Queries are taken some at a time and their links added up at once.  Only those within
+    one shard, which may be found from either end or both, are kept until the end.
+    """
+    names = ids if same else np.concatenate([ids, asked_ids])
+    weights = copies if same else np.concatenate([copies, asked_copies])
+    shift = 0 if same else len(ids)
+    counts, label, seen = np.zeros(len(names), np.int64), np.arange(len(names)), np.zeros(0, np.int64)
+    for start in range(0, len(asked), ASKED):
+        part = asked[start:start + ASKED]
+        query, node = find_neighbours(graph, part.astype(np.float32), cosine, beam)
+        for a in range(0, len(query), 100_000):
+            q, n = query[a:a + 100_000], node[a:a + 100_000]
+            linked = np.einsum("ij,ij->i", part[q], exact[n]) >= cosine
+            q, n = q[linked] + start + shift, n[linked]
+            label = join_groups(label, q, n)
+            if same:
+                ends = np.minimum(q, n) * len(names) + np.maximum(q, n)
+                seen = np.union1d(seen, ends[q != n])
+            else:
+                np.add.at(counts, q, weights[n])
+                np.add.at(counts, n, weights[q])
+    for a in range(0, len(seen), 1_000_000):
+        q, n = np.divmod(seen[a:a + 1_000_000], len(names))
+        np.add.at(counts, q, weights[n])
+        np.add.at(counts, n, weights[q])
+    some = np.flatnonzero(counts)
+    return pa.table({"a": names[some], "b": names[label[some]], "links": counts[some]})
+
+
 def find_near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
-                      vector_col: str = "embedding", shards: int = SHARDS) -> DataFrame:
+                      vector_col: str = "embedding", shards: int = SHARDS, piece: int = PIECE) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine``, and group what the links connect.
 
     Equal vectors are folded into one with a count.  The rest are dealt into shards
     by hash, and a hierarchical navigable small-world graph is built of each.
     Every shard's vectors are searched for in every shard, once per pair of
     shards, as widely as that graph needs to give up nodes with a single link.  What a search finds is checked in double precision; a task returns
-    link counts and a tree of the links, so dense groups don't send all pairs.
+    link counts and a tree of the links, so dense groups don't send all pairs.  Graphs
+    travel in pieces of ``piece`` bytes, so that no row grows with the table.
 
     Returns the id, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id reachable, itself included) and ``kept`` (it is that one).
@@ -129,43 +188,35 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "ve
         shard = shard.take(pa.array(order))
         exact = _unit(_matrix(shard.column("vector")))
         graph = SmallWorld(exact.astype(np.float32))
-        packed = pickle.dumps((graph, sufficient_beam(graph, cosine), exact, shard.column("first").to_numpy(),
-                               shard.column("copies").to_numpy()), protocol=5)
-        return pa.table({"shard": shard.column("shard")[:1], "graph": pa.array([packed], pa.binary())})
-
-    def search(pair: pa.Table) -> pa.Table:
-        own, other = (pickle.loads(pair.column(c)[0].as_py()) for c in ("graph", "other"))
-        graph, beam, exact, ids, copies = own
-        _, _, asked, asked_ids, asked_copies = other
-        query, node = find_neighbours(graph, asked.astype(np.float32), cosine, beam)
-        linked = np.concatenate([np.einsum("ij,ij->i", asked[query[a:a + 100_000]], exact[node[a:a + 100_000]]) >= cosine
-                                 for a in range(0, len(query) + 1, 100_000)])
-        query, node = query[linked], node[linked]
-        if pair.column("same")[0].as_py():
-            # Within a shard a link may be found from either end or both.
-            ends = np.unique(np.sort(np.column_stack([query, node])[query != node], axis=1), axis=0)
-            query, node = ends[:, 0], ends[:, 1]
-            counts = np.bincount(query, copies[node], len(ids)) + np.bincount(node, copies[query], len(ids))
-            names = ids
-        else:
-            counts = np.concatenate([np.bincount(query, copies[node], len(asked_ids)),
-                                     np.bincount(node, asked_copies[query], len(ids))])
-            names, node = np.concatenate([asked_ids, ids]), node + len(asked_ids)
-        label = np.arange(len(names))
-        while True:
-            before = label.copy()
-            np.minimum.at(label, query, label[node])
-            np.minimum.at(label, node, label[query])
-            label = label[label]
-            if (label == before).all():
-                break
-        some = np.flatnonzero(counts)
-        return pa.table({"a": names[some], "b": names[label[some]], "links": counts[some].astype(np.int64)})
-
-    graphs = stored(dealt.groupBy("shard").applyInArrow(build, "shard int, graph binary"), "graphs")
-    others = graphs.select(F.col("shard").alias("to"), F.col("graph").alias("other"))
-    pairs = (graphs.withColumn("to", F.explode(F.sequence(F.col("shard"), F.lit(shards - 1)))).join(others, "to")
-             .withColumn("same", F.expr("shard = to")))
+        vectors = _pieces((exact, shard.column("first").to_numpy(), shard.column("copies").to_numpy()), piece)
+        layers = _pieces((graph.layers, sufficient_beam(graph, cosine)), piece)
+        size = len(vectors) + len(layers)
+        return pa.table({"shard": pa.array([shard.column("shard")[0].as_py()] * size, pa.int32()),
+                         "kind": ["vectors"] * len(vectors) + ["layers"] * len(layers),
+                         "place": pa.array([*range(len(vectors)), *range(len(layers))], pa.int32()),
+                         "piece": pa.array(vectors + layers, pa.binary())})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, dict[int, bytes]] = {"vectors": {}, "layers": {}, "asked": {}}
+        for batch in batches:
+            for kind, place, part in zip(*(batch.column(c) for c in ("kind", "place", "piece"))):
+                held[kind.as_py()][place.as_py()] = part.as_py()
+        exact, ids, copies = _whole(held.pop("vectors"))
+        layers, beam = _whole(held.pop("layers"))
+        same = not held["asked"]
+        asked, asked_ids, asked_copies = (exact, ids, copies) if same else _whole(held.pop("asked"))
+        yield from _links(SmallWorld(exact.astype(np.float32), layers), beam, exact, ids, copies,
+                          asked, asked_ids, asked_copies, same, cosine).to_batches()
+
+    graphs = stored(dealt.groupBy("shard").applyInArrow(build, "shard int, kind string, place int, piece binary"), "graphs")
+    # Each graph goes to the tasks that search it, and its vectors to those that search for them elsewhere.
+    searched = graphs.select(F.explode(F.sequence("shard", F.lit(shards - 1))).alias("to"), "shard", "kind", "place", "piece")
+    asked = (graphs.where("kind = 'vectors' and shard > 0")
+             .select(F.col("shard").alias("to"), F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard"),
+                     F.lit("asked").alias("kind"), "place", "piece"))
+    # Shards may be empty, and then have no graph.
+    pairs = searched.union(asked).join(F.broadcast(graphs.select("shard").distinct()), "shard", "left_semi").join(
+        F.broadcast(graphs.select(F.col("shard").alias("to")).distinct()), "to", "left_semi")
     found = stored(pairs.groupBy("shard", "to").applyInArrow(search, "a long, b long, links long"), "vector-links")
     groups = connected_components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))

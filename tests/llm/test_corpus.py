@@ -227,6 +227,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(tuple(got[1_000 + i]) == (1_000 + i, 0, 1_000 + i, True) for i in range(5))
 
 
+def test_near_vectors_send_graphs_in_small_rows(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(60, 8)), 5, axis=0) + rng.normal(size=(300, 8)) * 0.01
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    sent = []
+    monkeypatch.setattr("demandcast.llm.vectors.stored", lambda df, name: sent.append((name, stored(df, name))) or sent[-1][1])
+    got = rows_of(find_near_vectors(rows, cosine=0.99, piece=1_000), "vec_id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [got[i]["n_links"] for i in range(300)] == ((unit @ unit.T >= 0.99).sum(axis=1) - 1).tolist()
+    sizes = [len(v) for row in dict(sent)["graphs"].collect() for v in row if isinstance(v, (bytes, bytearray))]
+    assert len(sizes) > 16 and max(sizes) <= 1_000
+
+
 def test_rare_links_are_found_in_a_poor_graph():
     rng = np.random.default_rng(0)
     unit = rng.normal(size=(3_000, 64))
