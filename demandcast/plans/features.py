@@ -107,10 +107,14 @@ SEASON_ONE_HOT_SQL = "SELECT goods_id, " + ", ".join(
     f"CASE WHEN goods_season = {k} THEN 1.0 ELSE 0.0 END::DOUBLE AS season_{k}" for k in range(5)) + " FROM goodsinfo"
 
 
-def _blocks(spark: SparkSession, data_dir: str, windows: feat.DayWindows) -> DataFrame:
+def _inputs(spark: SparkSession, data_dir: str, windows: feat.DayWindows) -> DataFrame:
     inp = load_inputs(spark, data_dir)
-    return feat.feature_blocks(inp.goodsale, inp.goodsdaily, inp.goods_promote, inp.goodsinfo,
-                               spine_of(inp.submit_example), windows)
+    return feat.window_inputs(inp.goodsale, inp.goodsdaily, inp.goods_promote, inp.goodsinfo,
+                              spine_of(inp.submit_example), windows)
+
+
+def _blocks(spark: SparkSession, data_dir: str, windows: feat.DayWindows) -> DataFrame:
+    return feat.feature_blocks(_inputs(spark, data_dir, windows))
 
 
 def sku_feature_block(spark: SparkSession, data_dir: str, anchor: dt.date = DEFAULT_ANCHOR,
@@ -127,8 +131,7 @@ def multi_window_features(spark: SparkSession, data_dir: str, anchor: dt.date =
 
 def multi_window_features_wide(spark: SparkSession, data_dir: str, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """One array of 104 features per spine SKU: window sizes in order, features in block order."""
-    blocks = _blocks(spark, data_dir, feat.feature_windows([anchor]))
-    return feat.wide_features(blocks).drop("anchor")
+    return feat.wide_features(_inputs(spark, data_dir, feat.feature_windows([anchor]))).drop("anchor")
 
 
 def store_path(spark: SparkSession, data_dir: str, base: str) -> str:

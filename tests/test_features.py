@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, scale_dir
-from demandcast.operators.features import FEATURES
+from demandcast.operators.features import FEATURES, feature_blocks, feature_windows, window_inputs
+from demandcast.operators.sales import spine_of
 from demandcast.plans import features
+from demandcast.sources import load_inputs
 
 CASES = [
     (features.promotions_within_window, features.PROMOTIONS_WITHIN_WINDOW_SQL),
@@ -64,6 +66,17 @@ def test_feature_store_restart_keeps_written_anchors(spark, out_dir):
     assert fresh.exceptAll(stored.select(fresh.columns)).count() == 0
 
 
+def test_features_are_not_moved_once_computed(spark, out_dir):
+    inp = load_inputs(spark, scale_dir("sf0.001"))
+    anchors = [dt.date(2018, 1, 1), dt.date(2018, 2, 16)]
+    rows = feature_blocks(window_inputs(inp.goodsale, inp.goodsdaily, inp.goods_promote, inp.goodsinfo,
+                                        spine_of(inp.submit_example), feature_windows(anchors)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if " Exchange hashpartitioning" in line]
+    # Rows per window exist only between the moves: none is dealt out by anchor or window size.
+    assert moved and not [line for line in moved if "anchor#" in line or "window_size#" in line]
+
+
 def test_wide_matches_sql(spark):
     d = scale_dir("sf0.001")
     assert_same_rows(features.multi_window_features_wide(spark, d), features.MULTI_WINDOW_FEATURES_WIDE_SQL, d)
