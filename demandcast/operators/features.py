@@ -18,6 +18,7 @@ goods tables by goods first, and features are computed after the one join of bot
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from demandcast.functions import fail_when, safe_ratio
 from demandcast.operators.calendar import days
 from demandcast.operators.cleaning import season_one_hot, type_promotions, typed_day
 from demandcast.operators.sales import TRAFFIC_COUNTS, sale_sums
-from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span
+from demandcast.operators.windows import BLOCK, PHASE, DayWindows, expand_blocks, tag_blocks, within_span
 
 WINDOW_WEEKS = (5, 6, 7, 8)
 
@@ -57,6 +58,10 @@ def feature_windows(anchors: list[dt.date], weeks: tuple[int, ...] = WINDOW_WEEK
 
 # ---------------------------------------------------------------- sales
 
+def _two_goods() -> Column:
+    return F.concat(F.lit("goodsale: sku '"), F.col("sku_id"), F.lit("' sold under two goods ids in one window"))
+
+
 def sku_window_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
     """Per window and SKU: record count, unit and price sums, and the SKU's goods.
 
@@ -81,9 +86,7 @@ def sku_window_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
         *[F.sum(c).alias(c) for c in sums],
         F.sum(F.when(with_goods, F.col("units"))).alias("goods_units"),
         F.min("goods_id").alias("_goods_lo"), F.max("goods_id").alias("_goods_hi"))
-    message = F.concat(F.lit("goodsale: sku '"), F.col("sku_id"),
-                       F.lit("' sold under two goods ids in one window"))
-    goods = fail_when(F.col("_goods_lo") != F.col("_goods_hi"), message, F.col("_goods_lo"))
+    goods = fail_when(F.col("_goods_lo") != F.col("_goods_hi"), _two_goods(), F.col("_goods_lo"))
     return per_sku.withColumn("goods_id", goods).drop("_goods_lo", "_goods_hi")
 
 
@@ -110,17 +113,23 @@ def with_goods_totals(sku_sales: DataFrame, keys: list[str]) -> DataFrame:
     return sku_sales.withColumn("goods_total", total)
 
 
-def goods_window_units(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
-    """Per window and goods: ``goods_total``, the units of all its SKUs."""
-    kept = within_span(raw_sales, "data_date", windows).where(F.col("goods_id").isNotNull())
-    units = F.col("units" if "records" in raw_sales.columns else "goods_num")
-    daily = (kept.select("goods_id", typed_day(kept, "goodsale"), units.alias("units"))
-             .groupBy("goods_id", "data_date").agg(F.sum("units").alias("units")).repartition("goods_id"))
-    partial = tag_blocks(daily, "data_date", windows).groupBy("goods_id", "_phase", "_block").agg(F.sum("units").alias("units"))
-    return expand_blocks(partial, windows).groupBy(*windows.key_names, "goods_id").agg(F.sum("units").alias("goods_total"))
+# ---------------------------------------------------------------- promotions
 
+def promotion_sums(raw_promote: DataFrame, windows: DayWindows) -> DataFrame:
+    """Promotions within the windows' overall span, added up per goods, first and last day; dealt out by goods."""
+    start, end = windows.span
+    promos = type_promotions(raw_promote)
+    promos = promos.where((F.col("promote_start_time") >= F.lit(start)) & (F.col("promote_end_time") < F.lit(end)))
+    return promos.groupBy("goods_id", "promote_start_time", "promote_end_time").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("promote_price").alias("pp_sum"),
+        F.count("promote_price").alias("pp_n"), F.sum("shop_price").alias("sp_sum")).repartition("goods_id")
+
+
+def promotion_means(pp_sum: Column, pp_n: Column, sp_sum: Column, n: Column) -> list[Column]:
+    price_mean = F.try_divide(pp_sum, pp_n)
+    return [price_mean.alias("promote_price_mean"),
+            F.try_divide(price_mean, sp_sum / n + PRICE_EPSILON).alias("promote_discount_mean")]
 
-# ---------------------------------------------------------------- promotions
 
 def goods_window_promotions(raw_promote: DataFrame, windows: DayWindows) -> DataFrame:
     """Per window and goods: mean promotion price and mean discount of the contained promotions.
@@ -129,12 +138,7 @@ def goods_window_promotions(raw_promote: DataFrame, windows: DayWindows) -> Data
     ends before the window end.  Promotions are first compacted per goods and
     date pair, then matched against the small literal list of windows.
     """
-    start, end = windows.span
-    promos = type_promotions(raw_promote)
-    promos = promos.where((F.col("promote_start_time") >= F.lit(start)) & (F.col("promote_end_time") < F.lit(end)))
-    compact = promos.groupBy("goods_id", "promote_start_time", "promote_end_time").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("promote_price").alias("pp_sum"),
-        F.count("promote_price").alias("pp_n"), F.sum("shop_price").alias("sp_sum")).repartition("goods_id")
+    compact = promotion_sums(raw_promote, windows)
     matched = compact.select("*", F.explode(windows.literal_windows()).alias("_w")).where(
         (F.col("promote_start_time") >= F.col("_w._start")) & (F.col("promote_end_time") < F.col("_w._end")))
     keyed = matched.select(*[F.col(f"_w.{k}").alias(k) for k in windows.key_names],
@@ -142,11 +146,7 @@ def goods_window_promotions(raw_promote: DataFrame, windows: DayWindows) -> Data
     agg = keyed.groupBy(*windows.key_names, "goods_id").agg(
         F.sum("n").alias("n"), F.sum("pp_sum").alias("pp_sum"),
         F.sum("pp_n").alias("pp_n"), F.sum("sp_sum").alias("sp_sum"))
-    price_mean = F.try_divide(F.col("pp_sum"), F.col("pp_n"))
-    shop_mean = F.col("sp_sum") / F.col("n")
-    return agg.select(*windows.key_names, "goods_id",
-                      price_mean.alias("promote_price_mean"),
-                      F.try_divide(price_mean, shop_mean + PRICE_EPSILON).alias("promote_discount_mean"))
+    return agg.select(*windows.key_names, "goods_id", *promotion_means(*[F.col(c) for c in ("pp_sum", "pp_n", "sp_sum", "n")]))
 
 
 # ---------------------------------------------------------------- traffic
@@ -181,71 +181,130 @@ def goods_window_traffic(raw_traffic: DataFrame, windows: DayWindows) -> DataFra
 
 # ---------------------------------------------------------------- assembly
 
-SKU_INPUTS = ["n_rows", "units", "price_sum", "list_sum", "goods_units"]
+SKU_SUMS = ["n_rows", "units", "price_sum", "list_sum"]
+# Sums over the sales with a goods id only, and what they add up.
+GOODS_SUMS = {"goods_rows": "n_rows", "goods_units": "units"}
+PROMO_SUMS = {"n": "bigint", "pp_sum": "double", "pp_n": "bigint", "sp_sum": "double"}
 
 
-def _window_key(size: Column | str) -> Column:
-    """One number for an anchor and window size."""
-    return F.unix_date("anchor") * 1_000 + size
+def _held(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
+    """One row per ``key`` with its rows as the array ``name``."""
+    return rows.groupBy(key).agg(F.collect_list(F.struct(*columns)).alias(name))
 
 
-def _per_key(rows: DataFrame, key: str, columns: list[Column | str], name: str) -> DataFrame:
-    """One row per ``key`` with its rows as a map; there is one per window at most.
+def _held_blocks(rows: DataFrame, keys: list[str], sums: list[str], windows: DayWindows, name: str, daily: bool = False) -> DataFrame:
+    """One row per first key with its sums per block of days; there are as many as the calendar has blocks at most.
 
-    Joins on ``key`` alone then leave the rows where they are.
+    Rows are folded to days before they are gathered, unless they are ``daily`` sums.
     """
-    entry = F.struct(_window_key(F.col("window_size")), F.struct(*columns))
-    return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    days = rows if daily else rows.groupBy(*keys, "data_date").agg(*[F.sum(c).alias(c) for c in sums])
+    blocks = tag_blocks(days.repartition(keys[0]), "data_date", windows).groupBy(*keys, PHASE, BLOCK).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    return _held(blocks, keys[0], [*keys[1:], PHASE, BLOCK, *sums], name)
+
+
+def _in_blocks(entry: Column, window: Column) -> Column:
+    return (entry[PHASE] == window[PHASE]) & (entry[BLOCK] >= window["_first"]) & (entry[BLOCK] < window["_last"])
+
+
+def _sums_within(held: str, sums: dict[str, str], within: Callable[[Column], Column],
+                 value: Callable[[Column, str], Column] = lambda entry, name: entry[name]) -> Column:
+    """Sums over the elements of ``held`` that are ``within``; like ``sum``, without values null."""
+    start = F.struct(*[F.lit(None).cast(kind).alias(c) for c, kind in sums.items()])
+
+    def add(total: Column, entry: Column) -> Column:
+        both = [F.coalesce(total[c] + value(entry, c), total[c], value(entry, c)).alias(c) for c in sums]
+        return F.when(within(entry), F.struct(*both)).otherwise(total)
+
+    return F.aggregate(held, start, add)
+
+
+def _held_sales(raw_sales: DataFrame, windows: DayWindows) -> DataFrame:
+    """``sku_id, goods, _sales``: the goods ids that a SKU was sold under and its sums per block and goods.
+
+    A SKU sold under two goods ids in one window fails the query.
+    """
+    sales = sale_sums(within_span(raw_sales, "data_date", windows)).select(
+        "sku_id", "goods_id", "data_date", F.col("records").alias("n_rows"), "units",
+        F.col("price_cents").alias("price_sum"), F.col("list_cents").alias("list_sum"))
+    held = _held_blocks(sales, ["sku_id", "goods_id"], SKU_SUMS, windows, "_sales", "records" in raw_sales.columns)
+    goods = F.array_compact(F.array_distinct(F.transform("_sales", lambda e: e["goods_id"])))
+    held = held.select("sku_id", "_sales", goods.alias("goods"))
+
+    def sold(window: Column) -> Column:
+        own = F.filter("_sales", lambda e: _in_blocks(e, window))
+        return F.size(F.array_compact(F.array_distinct(F.transform(own, lambda e: e["goods_id"]))))
+
+    mixed = (F.size("goods") > 1) & F.exists(windows.literal_blocks(), lambda w: sold(w) > 1)
+    return held.select("sku_id", "_sales", fail_when(mixed, _two_goods(), F.col("goods")).alias("goods"))
 
 
 def window_inputs(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: DataFrame,
                   goodsinfo: DataFrame, spine: DataFrame, windows: DayWindows) -> DataFrame:
     """One row per anchor and spine SKU: the sums and means that its features are made of, in half their space.
 
-    Returns ``anchor, sku_id, season, windows``; ``windows`` has an element per window
-    size, in order.  The windows of an anchor end on the same day, so they hold
-    the same goods of a SKU or none.  :func:`feature_blocks` and
+    Returns ``anchor, sku_id, season, windows`` and any further columns of ``spine``; ``windows`` has
+    an element per window size, in order.  The windows of an anchor end on the same day, so they
+    hold the same goods of a SKU or none.  Sums per block of days are gathered by SKU and by goods and joined.
+    Only then is a row repeated for each anchor and its windows added up, so that no
+    move, sort or hash table ever holds a row per window.  :func:`feature_blocks` and
     :func:`wide_features` turn the rows into features where they are.
     """
-    sizes = sorted({key[1] for key, _, _ in windows.windows})
-    anchors = sorted({key[0] for key, _, _ in windows.windows})
-    sold = _per_key(sku_window_sales(raw_sales, windows), "sku_id", [*SKU_INPUTS, "goods_id"], "_sku")
-    grid = spine.join(sold, "sku_id", "left").select("sku_id", "_sku", F.explode(F.array(*[F.lit(a) for a in anchors])).alias("anchor"))
-    own = [F.element_at("_sku", _window_key(F.lit(size))) for size in sizes]
-    sku = grid.select("anchor", "sku_id", F.array(*own).alias("_own"), F.coalesce(*[w["goods_id"] for w in own]).alias("goods_id"))
+    # A SKU that changed its goods has a row for each; every anchor then takes the row of its own.
+    sku = spine.join(_held_sales(raw_sales, windows), "sku_id", "left").select("*", F.explode_outer("goods").alias("goods_id"))
     # SKUs without goods find no match; their own ids spread them over all tasks.
     match = F.coalesce(F.concat(F.lit("goods "), "goods_id"), F.concat(F.lit("sku "), "sku_id"))
-    flags = F.transform("_own", lambda w: F.struct(*[w[c].alias(c) for c in SKU_INPUTS], w["goods_id"].isNotNull().alias("has_goods")))
-    sku = sku.select("anchor", "sku_id", flags.alias("_own"), match.alias("_match"))
 
     seasons = season_one_hot(goodsinfo).select(
         "goods_id", sum(k * F.col(c) for k, c in enumerate(SEASON_FEATURES)).cast("int").alias("season"))
-    goods = (_per_key(goods_window_units(raw_sales, windows), "goods_id", ["goods_total"], "_units")
-             .join(_per_key(goods_window_promotions(raw_promote, windows), "goods_id", PROMO_FEATURES, "_promotions"), "goods_id", "left")
-             .join(_per_key(goods_window_traffic(raw_traffic, windows), "goods_id", list(TRAFFIC_COUNTS), "_traffic"), "goods_id", "left")
+    sold = within_span(raw_sales, "data_date", windows).where(F.col("goods_id").isNotNull())
+    sold = sold.select("goods_id", typed_day(sold, "goodsale"),
+                       F.col("units" if "records" in raw_sales.columns else "goods_num").alias("goods_total"))
+    seen = within_span(raw_traffic, "data_date", windows)
+    seen = seen.select("goods_id", typed_day(seen, "goodsdaily"), *[F.coalesce(c, F.lit(0)).alias(c) for c in TRAFFIC_COUNTS])
+    promotions = _held(promotion_sums(raw_promote, windows), "goods_id",
+                       ["promote_start_time", "promote_end_time", *PROMO_SUMS], "_promotions")
+    goods = (_held_blocks(sold, ["goods_id"], ["goods_total"], windows, "_units")
+             .join(promotions, "goods_id", "left")
+             .join(_held_blocks(seen, ["goods_id"], list(TRAFFIC_COUNTS), windows, "_traffic", "row_count" in raw_traffic.columns), "goods_id", "left")
              .join(seasons, "goods_id", "left")
              .select(F.concat(F.lit("goods "), "goods_id").alias("_match"), "_units", "_promotions", "_traffic", "season"))
 
-    def element(place: int, size: int) -> Column:
-        # Whole entries, so that each map is searched once per window.
-        found = [F.element_at(name, _window_key(F.lit(size))).alias(name[1:]) for name in ("_units", "_promotions", "_traffic")]
-        return F.struct(F.lit(size).alias("window_size"), F.col("_own")[place].alias("own"), *found)
+    def sale_value(entry: Column, name: str) -> Column:
+        return F.when(entry["goods_id"].isNotNull(), entry[GOODS_SUMS[name]]) if name in GOODS_SUMS else entry[name]
+
+    def element(window: Column) -> Column:
+        own = _sums_within("_sales", dict.fromkeys([*SKU_SUMS, *GOODS_SUMS], "bigint"), lambda e: _in_blocks(e, window), sale_value)
+        offers = _sums_within("_promotions", PROMO_SUMS, lambda e: (
+            (e["promote_start_time"] >= window["_start"]) & (e["promote_end_time"] < window["_end"])))
+        return F.struct(
+            window["window_size"].alias("window_size"), own.alias("own"),
+            _sums_within("_units", {"goods_total": "bigint"}, lambda e: _in_blocks(e, window)).alias("units"),
+            offers.alias("promotions"),
+            _sums_within("_traffic", dict.fromkeys(TRAFFIC_COUNTS, "bigint"), lambda e: _in_blocks(e, window)).alias("traffic"))
 
-    return sku.join(goods, "_match", "left").select(
-        "anchor", "sku_id", "season", F.array(*[element(i, size) for i, size in enumerate(sizes)]).alias("windows"))
+    def is_own(entry: Column) -> Column:
+        return entry["goods_id"].isNotNull() & F.exists("_anchor.sizes", lambda w: _in_blocks(entry, w))
+
+    anchors = sorted({key[0] for key, _, _ in windows.windows})
+    each = F.array(*[F.struct(F.lit(a).alias("anchor"), windows.literal_blocks(lambda key, a=a: key[0] == a).alias("sizes")) for a in anchors])
+    rows = sku.withColumn("_match", match).join(goods, "_match", "left").select("*", F.explode(each).alias("_anchor"))
+    own_goods = F.coalesce(F.get(F.filter("_sales", is_own), F.lit(0))["goods_id"], F.col("goods")[0])
+    rows = rows.where(F.when(F.size("goods") > 1, own_goods == F.col("goods_id")).otherwise(True))
+    return rows.select("_anchor.anchor", *spine.columns, "season", F.transform("_anchor.sizes", element).alias("windows"))
 
 
 def window_features(window: Column, season: Column) -> list[Column]:
     """The 26 features of one element of ``windows``, never null."""
     own, promotions, traffic = window["own"], window["promotions"], window["traffic"]
+    promotion_values = promotion_means(*[promotions[c] for c in ("pp_sum", "pp_n", "sp_sum", "n")])
 
     def goods_level(c: Column) -> Column:
-        return F.when(own["has_goods"], F.coalesce(c.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
+        return F.when(own["goods_rows"].isNotNull(), F.coalesce(c.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
 
     sku_num, total = F.coalesce(own["goods_units"], F.lit(0)), window["units"]["goods_total"]
-    values = sale_means(*[own[c] for c in SKU_INPUTS[:4]])
+    values = sale_means(*[own[c] for c in SKU_SUMS])
     values += [goods_level(sku_num), goods_level(total), goods_level(safe_ratio(sku_num, total))]
-    values += [goods_level(promotions[c]) for c in PROMO_FEATURES]
+    values += [goods_level(c) for c in promotion_values]
     values += [goods_level(c) for c in traffic_ratios(*[traffic[c] for c in TRAFFIC_COUNTS])]
     values.append(goods_level(safe_ratio(total, traffic["sales_uv"])))
     values += [goods_level(season == k) for k in range(len(SEASON_FEATURES))]
