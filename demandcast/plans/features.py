@@ -20,6 +20,7 @@ from demandcast.operators.cleaning import season_one_hot as one_hot, type_promot
 from demandcast.operators.sales import sales_between, spine_of
 from demandcast.plans.sql import SPINE_CTE, TYPED_PROMOTIONS_CTE, TYPED_SALES_CTE, with_ctes
 from demandcast.session import output_dir
+from demandcast.sources.stores import write_per_anchor
 from demandcast.sources.tables import inputs_mark
 from demandcast.sources import load_inputs, read_table
 
@@ -160,7 +161,7 @@ def build_feature_store(spark: SparkSession, data_dir: str, path: str, anchors:
     present = stored_anchors(spark, path)
     todo = sorted(a for a in set(anchors) if a not in present)
     if todo:
-        _blocks(spark, data_dir, feat.feature_windows(todo)).write.mode("append").partitionBy("anchor").parquet(path)
+        write_per_anchor(_blocks(spark, data_dir, feat.feature_windows(todo)), path, len(todo), mode="append")
     return todo
 
 

@@ -32,6 +32,22 @@ def _complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(place)
 
 
+def write_per_anchor(rows: DataFrame, folder: str, anchors: int, keys: tuple[str, ...] = ("anchor",), mode: str = "error") -> None:
+    """Write ``rows`` to a subfolder per anchor, of which there are ``anchors``.
+
+    A task keeps a file open for each, so that its rows need not be sorted by anchor first;
+    there are far too many of them for its memory.  Spark starts to sort once the last file that it may open is open.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    conf = rows.sparkSession.conf
+    before = conf.get(name)
+    conf.set(name, anchors + 1)
+    try:
+        rows.write.mode(mode).partitionBy(*keys).parquet(folder)
+    finally:
+        conf.set(name, before)
+
+
 class AnchorStore:
     """Rows per anchor, kept under the state of the inputs that they were built from.
 
@@ -60,8 +76,8 @@ class AnchorStore:
         if missing:
             state = F.create_map(*[F.lit(x) for a in missing for x in (a, states[a])])[F.col("anchor")]
             built = build(missing)
-            built.withColumn("state", state).write.partitionBy("state", "anchor").parquet(
-                os.path.join(self._folder, f"run={fresh_name()}"))
+            write_per_anchor(built.withColumn("state", state), os.path.join(self._folder, f"run={fresh_name()}"),
+                             len(missing), ("state", "anchor"))
             stored = self._stored()
         paths = [stored[s, str(a)] for a, s in states.items() if (s, str(a)) in stored]
         if not paths:

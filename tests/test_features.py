@@ -10,6 +10,8 @@ from demandcast.operators.features import FEATURES, feature_blocks, feature_wind
 from demandcast.operators.sales import spine_of
 from demandcast.plans import features
 from demandcast.sources import load_inputs
+from demandcast.sources.schemas import GOODSALE_RAW
+from demandcast.sources.stores import write_per_anchor
 
 CASES = [
     (features.promotions_within_window, features.PROMOTIONS_WITHIN_WINDOW_SQL),
@@ -77,6 +79,46 @@ def test_features_are_not_moved_once_computed(spark, out_dir):
     assert moved and not [line for line in moved if "anchor#" in line or "window_size#" in line]
 
 
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_hash_table_or_sort_holds_rows_per_window(spark):
+    inp = load_inputs(spark, scale_dir("sf0.001"))
+    rows = window_inputs(inp.goodsale, inp.goodsdaily, inp.goods_promote, inp.goodsinfo,
+                         spine_of(inp.submit_example), feature_windows([dt.date(2018, 1, 1), dt.date(2018, 2, 16)]))
+    held = [line for line in _plan(rows).splitlines() if "Aggregate(" in line or " Sort [" in line]
+    assert held and not [line for line in held if "anchor#" in line or "window_size#" in line]
+
+
+def test_anchors_are_written_without_sorting_rows(spark, out_dir):
+    rows = spark.range(40).selectExpr("id", "date_add(date'2018-01-01', int(id % 4)) AS anchor")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_per_anchor(rows, f"{out_dir}/store", 4)
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in written and "Sort" not in written
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    assert spark.read.parquet(f"{out_dir}/store").groupBy("anchor").count().toPandas()["count"].tolist() == [10] * 4
+
+
+def test_sku_that_changes_its_goods_has_those_of_each_anchor(spark):
+    sales = spark.createDataFrame([(20171220, "a", "s", 2, "1.00", "1.00"), (20180501, "b", "s", 3, "1.00", "1.00"),
+                                   (20180501, "b", "t", 4, "1.00", "1.00"), (20171221, None, "u", 5, "1.00", "1.00")],
+                                  GOODSALE_RAW)
+    inp = load_inputs(spark, scale_dir("sf0.001"))
+    info = spark.createDataFrame([("a", "", 1), ("b", "", 2)], inp.goodsinfo.schema)
+    spine = spark.createDataFrame([("s",), ("u",), ("v",)], "sku_id string")
+    anchors = [dt.date(2018, 1, 1), dt.date(2018, 3, 1), dt.date(2018, 5, 7)]
+    rows = feature_blocks(window_inputs(sales, inp.goodsdaily, inp.goods_promote, info, spine, feature_windows(anchors)))
+    got = {(r["sku_id"], r["anchor"]): (r["goods_num_mean"], r["sku_num"], r["goods_num"], r["season_1"], r["season_2"])
+           for r in rows.where("window_size = 5").collect()}
+    none = (0, 0, 0, 0, 0)
+    assert got == {("s", anchors[0]): (2, 2, 2, 1, 0), ("s", anchors[1]): none, ("s", anchors[2]): (3, 3, 7, 0, 1),
+                   ("u", anchors[0]): (5, 0, 0, 0, 0), ("u", anchors[1]): none, ("u", anchors[2]): none,
+                   **{("v", a): none for a in anchors}}
+    assert rows.count() == 3 * 3 * 4
+
+
 def test_wide_matches_sql(spark):
     d = scale_dir("sf0.001")
     assert_same_rows(features.multi_window_features_wide(spark, d), features.MULTI_WINDOW_FEATURES_WIDE_SQL, d)
