@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators.cleaning import type_promotions
-from demandcast.operators.sales import sale_sums
+from demandcast.operators.sales import sale_sums, spread
 
 
 def range_totals(values: DataFrame, ranges: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -21,12 +21,12 @@ def range_totals(values: DataFrame, ranges: DataFrame, key: str, day: str, value
     edge = F.explode(F.array(F.struct(F.col("start").alias(day), F.lit(-1).alias("_sign")),
                              F.struct(F.col("end").alias(day), F.lit(1).alias("_sign"))))
     edges = ranges.select(*ranges.columns, edge.alias("_edge")).select(*ranges.columns, f"_edge.{day}", "_edge._sign")
-    days = values.where(F.col(key).isNotNull()).groupBy(key, day).agg(F.sum(value).alias("_value"))
-    points = days.unionByName(edges.select(key, day, F.lit(0).cast("bigint").alias("_value")).distinct())
+    days = spread(values.where(F.col(key).isNotNull()).select(key, day, value), key, day).groupBy(key, day).agg(F.sum(value).alias("_value"))
+    points = days.unionByName(edges.select(key, day, F.lit(0).cast("bigint").alias("_value")))
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    running = (points.groupBy(key, day).agg(F.sum("_value").alias("_value"))
+    running = (spread(spread(points, key, day).groupBy(key, day).agg(F.sum("_value").alias("_value")), key)
                .select(key, day, F.coalesce(F.sum("_value").over(before), F.lit(0)).alias("_before")))
-    return (edges.join(running, [key, day], "left").groupBy(*ranges.columns)
+    return (spread(edges.join(running, [key, day], "left"), key, "start", "end").groupBy(*ranges.columns)
             .agg(F.coalesce(F.sum(F.col("_sign") * F.col("_before")), F.lit(0)).cast("bigint").alias("total")))
 
 
@@ -46,6 +46,6 @@ def promotion_uplift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("during"), F.date_sub("start_date", days).alias("start"), F.col("start_date").alias("end"))))
     ranges = promos.select("*", parts.alias("_part")).select(*promos.columns, "_part.*")
     totals = range_totals(sale_sums(sales), ranges, "goods_id", "data_date", "units")
-    units = totals.groupBy(*promos.columns).agg(F.sum(F.when(F.col("during"), F.col("total"))).alias("promo_units"),
+    units = spread(totals, "goods_id", "start_date", "end_date").groupBy(*promos.columns).agg(F.sum(F.when(F.col("during"), F.col("total"))).alias("promo_units"),
                                                 F.sum(F.when(~F.col("during"), F.col("total"))).alias("before_units"))
     return units.withColumn("uplift", F.try_divide(F.col("promo_units").cast("double"), F.col("before_units").cast("double")))

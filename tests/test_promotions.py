@@ -5,8 +5,11 @@ import datetime as dt
 import pytest
 
 from conftest import assert_same_rows, scale_dir
+from demandcast.operators.baseline import smoothed_average_wide
 from demandcast.operators.promotions import promotion_uplift
+from demandcast.operators.sales import spine_of
 from demandcast.plans import promotions
+from demandcast.sources import read_table
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -29,3 +32,12 @@ def test_many_overlapping_promotions_of_one_goods(spark):
     for (a, b), r in got.items():
         assert (r["day_count"], r["promo_units"], r["before_units"]) == (b - a + 1, b - a + 1, min(a, b - a + 1))
         assert r["uplift"] == (r["promo_units"] / r["before_units"] if a else None)
+
+
+def test_memory_of_a_task_is_a_share_of_the_sales(spark):
+    d = scale_dir("sf0.001")
+    sales, spine = read_table(spark, d, "goodsale"), spine_of(read_table(spark, d, "submit_example"))
+    for rows in (promotion_uplift(sales, read_table(spark, d, "goods_promote")), smoothed_average_wide(sales, spine, dt.date(2017, 3, 3), 54)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        # Partitions of a set number are not merged into a few large ones.
+        assert plan.count("REPARTITION_BY_NUM") >= 2
