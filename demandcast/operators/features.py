@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField
 from demandcast.functions import fail_when, safe_ratio
 from demandcast.operators.calendar import days
 from demandcast.operators.cleaning import season_one_hot, type_promotions, typed_day
-from demandcast.operators.sales import TRAFFIC_COUNTS, sale_sums
+from demandcast.operators.sales import TRAFFIC_COUNTS, sale_sums, spread
 from demandcast.operators.windows import BLOCK, PHASE, DayWindows, expand_blocks, tag_blocks, within_span
 
 WINDOW_WEEKS = (5, 6, 7, 8)
@@ -116,13 +116,13 @@ def with_goods_totals(sku_sales: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- promotions
 
 def promotion_sums(raw_promote: DataFrame, windows: DayWindows) -> DataFrame:
-    """Promotions within the windows' overall span, added up per goods, first and last day; dealt out by goods."""
+    """Promotions within the windows' overall span, added up per goods, first and last day."""
     start, end = windows.span
     promos = type_promotions(raw_promote)
     promos = promos.where((F.col("promote_start_time") >= F.lit(start)) & (F.col("promote_end_time") < F.lit(end)))
     return promos.groupBy("goods_id", "promote_start_time", "promote_end_time").agg(
         F.count(F.lit(1)).alias("n"), F.sum("promote_price").alias("pp_sum"),
-        F.count("promote_price").alias("pp_n"), F.sum("shop_price").alias("sp_sum")).repartition("goods_id")
+        F.count("promote_price").alias("pp_n"), F.sum("shop_price").alias("sp_sum"))
 
 
 def promotion_means(pp_sum: Column, pp_n: Column, sp_sum: Column, n: Column) -> list[Column]:
@@ -138,7 +138,7 @@ def goods_window_promotions(raw_promote: DataFrame, windows: DayWindows) -> Data
     ends before the window end.  Promotions are first compacted per goods and
     date pair, then matched against the small literal list of windows.
     """
-    compact = promotion_sums(raw_promote, windows)
+    compact = promotion_sums(raw_promote, windows).repartition("goods_id")
     matched = compact.select("*", F.explode(windows.literal_windows()).alias("_w")).where(
         (F.col("promote_start_time") >= F.col("_w._start")) & (F.col("promote_end_time") < F.col("_w._end")))
     keyed = matched.select(*[F.col(f"_w.{k}").alias(k) for k in windows.key_names],
@@ -195,10 +195,12 @@ def _held(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFrame
 def _held_blocks(rows: DataFrame, keys: list[str], sums: list[str], windows: DayWindows, name: str, daily: bool = False) -> DataFrame:
     """One row per first key with its sums per block of days; there are as many as the calendar has blocks at most.
 
-    Rows are folded to days before they are gathered, unless they are ``daily`` sums.
+    Rows are folded to days before they are gathered, unless they are about one a day (``daily``) as they are.
+    They are dealt out over a set number of tasks: packed rows take a small part of the space that
+    they need in memory, so partitions merged by their packed size would not fit there.
     """
     days = rows if daily else rows.groupBy(*keys, "data_date").agg(*[F.sum(c).alias(c) for c in sums])
-    blocks = tag_blocks(days.repartition(keys[0]), "data_date", windows).groupBy(*keys, PHASE, BLOCK).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    blocks = tag_blocks(spread(days, keys[0]), "data_date", windows).groupBy(*keys, PHASE, BLOCK).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
     return _held(blocks, keys[0], [*keys[1:], PHASE, BLOCK, *sums], name)
 
 
@@ -261,11 +263,11 @@ def window_inputs(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: Dat
                        F.col("units" if "records" in raw_sales.columns else "goods_num").alias("goods_total"))
     seen = within_span(raw_traffic, "data_date", windows)
     seen = seen.select("goods_id", typed_day(seen, "goodsdaily"), *[F.coalesce(c, F.lit(0)).alias(c) for c in TRAFFIC_COUNTS])
-    promotions = _held(promotion_sums(raw_promote, windows), "goods_id",
+    promotions = _held(spread(promotion_sums(raw_promote, windows), "goods_id"), "goods_id",
                        ["promote_start_time", "promote_end_time", *PROMO_SUMS], "_promotions")
     goods = (_held_blocks(sold, ["goods_id"], ["goods_total"], windows, "_units")
              .join(promotions, "goods_id", "left")
-             .join(_held_blocks(seen, ["goods_id"], list(TRAFFIC_COUNTS), windows, "_traffic", "row_count" in raw_traffic.columns), "goods_id", "left")
+             .join(_held_blocks(seen, ["goods_id"], list(TRAFFIC_COUNTS), windows, "_traffic", daily=True), "goods_id", "left")
              .join(seasons, "goods_id", "left")
              .select(F.concat(F.lit("goods "), "goods_id").alias("_match"), "_units", "_promotions", "_traffic", "season"))
 

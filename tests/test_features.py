@@ -91,6 +91,14 @@ def test_no_hash_table_or_sort_holds_rows_per_window(spark):
     assert held and not [line for line in held if "anchor#" in line or "window_size#" in line]
 
 
+def test_rows_are_gathered_over_a_set_number_of_tasks(spark):
+    inp = load_inputs(spark, scale_dir("sf0.001"))
+    plan = _plan(window_inputs(inp.goodsale, inp.goodsdaily, inp.goods_promote, inp.goodsinfo,
+                               spine_of(inp.submit_example), feature_windows([dt.date(2018, 1, 1), dt.date(2018, 2, 16)])))
+    # Sales by SKU and by goods, promotions and traffic; partitions are not merged by their packed size.
+    assert plan.count("REPARTITION_BY_NUM") == 4 and "REPARTITION_BY_COL" not in plan
+
+
 def test_anchors_are_written_without_sorting_rows(spark, out_dir):
     rows = spark.range(40).selectExpr("id", "date_add(date'2018-01-01', int(id % 4)) AS anchor")
     setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
