@@ -1,8 +1,7 @@
 """Training, backtesting and forecasting with one linear model per output week.
 
-A run reads the sales once, folds them to daily sums and builds the features of
-every calendar anchor from these in one job; training, backtest and
-prediction all read what is stored.
+A run builds the features and labels of every calendar anchor in one job;
+training, backtest and prediction all read what is stored.
 Model ``k`` is the least-squares fit, with intercept and no regularisation,
 of each spine SKU's label on its L2-normalised 104 features at train anchor
 ``k``.  It scores the features at verify anchor ``k`` (backtest) and at
@@ -25,10 +24,10 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from demandcast.operators import evaluate, model, profiles
 from demandcast.operators.baseline import weekly_units_wide
 from demandcast.operators.calendar import ForecastCalendar, LABEL_DAYS, days, label_week, naive_weeks
-from demandcast.operators.cleaning import season_one_hot
+from demandcast.operators.cleaning import season_one_hot, typed_day
 from demandcast.operators.features import FEATURES, WINDOW_WEEKS, wide_features, wide_column_names
 from demandcast.operators.features import feature_windows, window_inputs
-from demandcast.operators.sales import daily_sale_sums, goods_daily_traffic, labels_for_anchors, spine_of, strict_spine, with_labels
+from demandcast.operators.sales import labels_for_anchors, sale_sums, spine_of, strict_spine, with_labels
 from demandcast.operators.windows import DayWindows, expand_blocks, tag_blocks, within_span
 from demandcast.plans.features import multi_window_features_wide_sql
 from demandcast.plans.preparation import prepare_inputs
@@ -95,10 +94,10 @@ FROM cal"""
 class ForecastRun:
     """Shared state of one forecast run: inputs, the stored features and the fitted models.
 
-    ``inputs`` defaults to the tables of ``data_dir``.  Sales and traffic are
-    read once and folded to daily sums; features, labels, actual units and the
-    cap all come from those.  ``work`` is the run's folder: every derived table is
-    written there and read back, which cuts lineage and survives lost
+    ``inputs`` defaults to the tables of ``data_dir``.  Sales and traffic records are
+    added up where they are needed: daily sums of them take nearly as many rows, so
+    a copy would cost more disk than it saves.  ``work`` is the run's folder: features and
+    models are written there and read back, which cuts lineage and survives lost
     executors.  Features of an anchor are stored under the state of the
     days and tables that they depend on, so a later run builds only the
     anchors whose inputs have changed.
@@ -123,7 +122,7 @@ class ForecastRun:
     def own_table(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` to a folder of this run and read them back."""
         path = self.path(f"{name}/{fresh_name()}")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def check_preconditions(self) -> None:
@@ -134,18 +133,26 @@ class ForecastRun:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """Daily sums of the sale records; sorted by day, so that a range of days skips most of each file."""
-        return self.own_table(daily_sale_sums(self.inputs.goodsale).sortWithinPartitions("data_date"), "daily_sales")
+        """The sale records, or their daily sums where the inputs are those; sums are written once, not added up at each use."""
+        rows = self.inputs.goodsale
+        return self.own_table(rows.sortWithinPartitions("data_date"), "daily_sales") if "records" in rows.columns else rows
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return self.own_table(goods_daily_traffic(self.inputs.goodsdaily).sortWithinPartitions("data_date"), "daily_traffic")
+        """The traffic rows, or their daily sums; like :attr:`sales`."""
+        rows = self.inputs.goodsdaily
+        return self.own_table(rows.sortWithinPartitions("data_date"), "daily_traffic") if "row_count" in rows.columns else rows
 
     @cached_property
     def _day_states(self) -> dict[dt.date, str]:
-        """A digest of the sales and traffic of every day; there is a row per day of the calendar, not of the data."""
-        both = [rows.groupBy("data_date").agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*rows.columns)).alias("mark"))
-                for rows in (self.sales, self.traffic)]
+        """A digest of the sales and traffic of every day; there is a row per day of the calendar, not of the data.
+
+        It takes every column of every row, so an unreadable price or date fails the run.
+        """
+        traffic = self.traffic.withColumn("data_date", typed_day(self.traffic, "goodsdaily"))
+        # A sum, as rows may be repeated.
+        both = [rows.groupBy("data_date").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("mark"))
+                for rows in (sale_sums(self.sales), traffic)]
         digests = both[0].join(both[1], "data_date", "full")
         return {day: f"{marks}" for day, *marks in digests.collect()}
 
@@ -171,11 +178,14 @@ class ForecastRun:
         return window_inputs(self.sales, self.traffic, self.inputs.goods_promote, self.inputs.goodsinfo,
                              spine or self.spine, feature_windows(anchors))
 
-    def build_examples(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
-        """``anchor, sku_id, label, normalized``, computed and not stored; labels are joined before rows are repeated per anchor."""
+    def build_labelled(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
+        """:meth:`build_inputs` with each row's ``label``; labels are joined before rows are repeated per anchor."""
         rows = self.build_inputs(anchors, with_labels(self.spine, self.sales, anchors, lead_days))
-        label = F.coalesce(F.try_element_at("labels", F.col("anchor")), F.lit(0).cast("bigint"))
-        return self.featured(rows.withColumn("label", label)).select("anchor", "sku_id", "label", "normalized")
+        return rows.withColumn("label", F.coalesce(F.try_element_at("labels", F.col("anchor")), F.lit(0).cast("bigint"))).drop("labels")
+
+    def build_examples(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
+        """``anchor, sku_id, label, normalized``, computed and not stored."""
+        return self.featured(self.build_labelled(anchors, lead_days)).select("anchor", "sku_id", "label", "normalized")
 
     @staticmethod
     def featured(inputs: DataFrame) -> DataFrame:
@@ -186,13 +196,33 @@ class ForecastRun:
         """``anchor, sku_id, features, normalized``, computed and not stored."""
         return self.featured(self.build_inputs(anchors))
 
-    def stored_inputs(self, anchors: list[dt.date] | None = None) -> DataFrame:
-        """What the features of the anchors are made of; anchors of the calendar are built together."""
+    def stored_inputs(self, anchors: list[dt.date] | None = None, lead_days: int | None = None) -> DataFrame:
+        """What the features of the anchors are made of, and the ``label`` as it was when they were built.
+
+        ``labels_of`` is the state that the label comes from.  Anchors of the calendar are built together.
+        """
         usual = self.calendar.all_anchors()
         wanted = usual if anchors is None else sorted(set(anchors))
         together = usual if {*wanted} <= {*usual} else wanted
-        rows = AnchorStore(self.spark, self.path("window_inputs")).read({a: self.state(a) for a in together}, self.build_inputs)
-        return rows.where(F.col("anchor").isin(*wanted)).select("anchor", "sku_id", "season", "windows")
+        lead = self.calendar.lead_days if lead_days is None else lead_days
+
+        def build(missing: list[dt.date]) -> DataFrame:
+            states = F.create_map(*[F.lit(x) for a in missing for x in (a, self.state(a, lead))])
+            return self.build_labelled(missing, lead).withColumn("labels_of", states[F.col("anchor")])
+
+        rows = AnchorStore(self.spark, self.path("features")).read({a: self.state(a) for a in together}, build)
+        return rows.where(F.col("anchor").isin(*wanted)).select("anchor", "sku_id", "season", "windows", "label", "labels_of")
+
+    def labelled_inputs(self, anchors: list[dt.date], lead_days: int) -> DataFrame:
+        """:meth:`stored_inputs` with the labels of ``lead_days``.
+
+        Sales of a label week can arrive after the features were stored; only then are the rows moved to meet new labels.
+        """
+        rows = self.stored_inputs(anchors, lead_days)
+        held = {tuple(r) for r in rows.select("anchor", "labels_of").distinct().collect()}
+        if held <= {(a, self.state(a, lead_days)) for a in anchors}:
+            return rows
+        return rows.drop("label").join(self.labels(anchors, lead_days), ["anchor", "sku_id"], "left")
 
     def wide(self, anchors: list[dt.date] | None = None) -> DataFrame:
         """``anchor, sku_id, features, normalized`` for the anchors."""
@@ -219,8 +249,7 @@ class ForecastRun:
         """The role's rows with their ``label``."""
         lead = self.calendar.lead_days if lead_days is None else lead_days
         anchors = list(getattr(self.calendar, f"{role}_anchors")().values())
-        labelled = self.stored_inputs(anchors).join(self.labels(anchors, lead), ["anchor", "sku_id"], "left")
-        return self.featured(labelled.join(self._week_map(f"{role}_anchor"), "anchor")).select(
+        return self.featured(self.labelled_inputs(anchors, lead).join(self._week_map(f"{role}_anchor"), "anchor")).select(
             "week_no", "sku_id", "anchor", F.coalesce("label", F.lit(0).cast("bigint")).alias("label"),
             "features", "normalized")
 

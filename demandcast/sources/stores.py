@@ -43,7 +43,7 @@ def write_per_anchor(rows: DataFrame, folder: str, anchors: int, keys: tuple[str
     before = conf.get(name)
     conf.set(name, anchors + 1)
     try:
-        rows.write.mode(mode).partitionBy(*keys).parquet(folder)
+        rows.write.mode(mode).partitionBy(*keys).parquet(folder, compression="zstd")
     finally:
         conf.set(name, before)
 

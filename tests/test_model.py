@@ -199,3 +199,11 @@ def test_forecast_range_holds_most_actual_units(spark, run_sf001):
     actual = run_sf001.examples("predict").select("sku_id", "week_no", "label").toPandas()
     both = rows.merge(actual, on=["sku_id", "week_no"])
     assert ((both["low"] <= both["label"]) & (both["label"] <= both["high"])).mean() > 0.8
+
+
+def test_stored_examples_are_read_without_moving_rows(spark, out_dir):
+    run = forecast.ForecastRun(spark, scale_dir("sf0.001"), work=out_dir)
+    plans = [run.examples(role)._jdf.queryExecution().executedPlan().toString() for role in ("train", "verify")]
+    assert not [plan for plan in plans if "Exchange hashpartitioning" in plan]
+    # Sales and traffic are read where they are; no copy of them is kept.
+    assert os.listdir(out_dir) == ["features"]
