@@ -28,7 +28,7 @@ from demandcast.functions import fail_when, safe_ratio
 from demandcast.operators.calendar import days
 from demandcast.operators.cleaning import season_one_hot, type_promotions, typed_day
 from demandcast.operators.sales import TRAFFIC_COUNTS, sale_sums, spread
-from demandcast.operators.windows import BLOCK, PHASE, DayWindows, expand_blocks, tag_blocks, within_span
+from demandcast.operators.windows import BLOCK, PHASE, DayWindows, expand_blocks, fold_day, tag_blocks, within_span
 
 WINDOW_WEEKS = (5, 6, 7, 8)
 
@@ -195,11 +195,11 @@ def _held(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFrame
 def _held_blocks(rows: DataFrame, keys: list[str], sums: list[str], windows: DayWindows, name: str, daily: bool = False) -> DataFrame:
     """One row per first key with its sums per block of days; there are as many as the calendar has blocks at most.
 
-    Rows are folded to days before they are gathered, unless they are about one a day (``daily``) as they are.
+    Rows are folded to the days that no block parts before they are gathered, unless they are about one a day (``daily``) as they are.
     They are dealt out over a set number of tasks: packed rows take a small part of the space that
     they need in memory, so partitions merged by their packed size would not fit there.
     """
-    days = rows if daily else rows.groupBy(*keys, "data_date").agg(*[F.sum(c).alias(c) for c in sums])
+    days = rows if daily else rows.groupBy(*keys, fold_day("data_date", windows).alias("data_date")).agg(*[F.sum(c).alias(c) for c in sums])
     blocks = tag_blocks(spread(days, keys[0]), "data_date", windows).groupBy(*keys, PHASE, BLOCK).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
     return _held(blocks, keys[0], [*keys[1:], PHASE, BLOCK, *sums], name)
 
@@ -254,7 +254,7 @@ def window_inputs(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: Dat
     # A SKU that changed its goods has a row for each; every anchor then takes the row of its own.
     sku = spine.join(_held_sales(raw_sales, windows), "sku_id", "left").select("*", F.explode_outer("goods").alias("goods_id"))
     # SKUs without goods find no match; their own ids spread them over all tasks.
-    match = F.coalesce(F.concat(F.lit("goods "), "goods_id"), F.concat(F.lit("sku "), "sku_id"))
+    match = F.coalesce("goods_id", "sku_id")
 
     seasons = season_one_hot(goodsinfo).select(
         "goods_id", sum(k * F.col(c) for k, c in enumerate(SEASON_FEATURES)).cast("int").alias("season"))
@@ -269,7 +269,7 @@ def window_inputs(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: Dat
              .join(promotions, "goods_id", "left")
              .join(_held_blocks(seen, ["goods_id"], list(TRAFFIC_COUNTS), windows, "_traffic", daily=True), "goods_id", "left")
              .join(seasons, "goods_id", "left")
-             .select(F.concat(F.lit("goods "), "goods_id").alias("_match"), "_units", "_promotions", "_traffic", "season"))
+             .select(F.col("goods_id").alias("_of_goods"), "_units", "_promotions", "_traffic", "season"))
 
     def sale_value(entry: Column, name: str) -> Column:
         return F.when(entry["goods_id"].isNotNull(), entry[GOODS_SUMS[name]]) if name in GOODS_SUMS else entry[name]
@@ -289,7 +289,9 @@ def window_inputs(raw_sales: DataFrame, raw_traffic: DataFrame, raw_promote: Dat
 
     anchors = sorted({key[0] for key, _, _ in windows.windows})
     each = F.array(*[F.struct(F.lit(a).alias("anchor"), windows.literal_blocks(lambda key, a=a: key[0] == a).alias("sizes")) for a in anchors])
-    rows = sku.withColumn("_match", match).join(goods, "_match", "left").select("*", F.explode(each).alias("_anchor"))
+    # Goods stay where they were gathered; only the rows of SKUs move to them.
+    same = (F.col("_match") == F.col("_of_goods")) & F.col("goods_id").isNotNull()
+    rows = sku.withColumn("_match", match).join(goods, same, "left").select("*", F.explode(each).alias("_anchor"))
     own_goods = F.coalesce(F.get(F.filter("_sales", is_own), F.lit(0))["goods_id"], F.col("goods")[0])
     rows = rows.where(F.when(F.size("goods") > 1, own_goods == F.col("goods_id")).otherwise(True))
     return rows.select("_anchor.anchor", *spine.columns, "season", F.transform("_anchor.sizes", element).alias("windows"))

@@ -4,10 +4,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from conftest import assert_same_rows, scale_dir
 from demandcast.operators.features import FEATURES, feature_blocks, feature_windows, window_inputs
 from demandcast.operators.sales import spine_of
+from demandcast.operators.windows import DayWindows, expand_blocks, fold_day, tag_blocks
 from demandcast.plans import features
 from demandcast.sources import load_inputs
 from demandcast.sources.schemas import GOODSALE_RAW
@@ -161,3 +163,17 @@ def test_default_folders_are_kept_apart_per_input(spark, out_dir):
             assert features.feature_store_all_anchors(spark, d).count() == spine * 11 * 4
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
+
+
+def test_folded_days_keep_the_sums_of_every_block(spark):
+    # Two windows that start on different weekdays part the weeks twice.
+    days = [dt.date(2018, 1, 1) + dt.timedelta(days=k) for k in range(28)]
+    windows = DayWindows((StructField("name", StringType()),), ((("a",), days[0], days[14]), (("b",), days[4], days[25])))
+    rows = spark.createDataFrame([(d, 1 << k) for k, d in enumerate(days)], "day date, n long")
+    folded = rows.groupBy(fold_day("day", windows).alias("day")).agg(F.sum("n").alias("n"))
+
+    def sums(frame):
+        return {tuple(r) for r in expand_blocks(tag_blocks(frame, "day", windows), windows).groupBy("name").agg(F.sum("n")).collect()}
+
+    assert folded.count() == 8
+    assert sums(folded) == sums(rows) == {("a", sum(1 << k for k in range(14))), ("b", sum(1 << k for k in range(4, 25)))}
