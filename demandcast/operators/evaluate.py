@@ -37,9 +37,18 @@ def to_long(wide: DataFrame, value: str = "forecast") -> DataFrame:
 
 def to_wide(long: DataFrame, value: str = "forecast") -> DataFrame:
     """``sku_id, week_no, <value>`` to one row per SKU with ``week1..week5``."""
-    wide = long.groupBy("sku_id").pivot("week_no", [1, 2, 3, 4, 5]).agg(F.first(value))
-    return wide.select("sku_id", *[F.col(str(k)).cast("double").alias(w)
-                                   for k, w in enumerate(WEEK_COLUMNS, start=1)])
+    return long.groupBy("sku_id").agg(*[F.max(F.when(F.col("week_no") == k, F.col(value))).cast("double").alias(w)
+                                        for k, w in enumerate(WEEK_COLUMNS, start=1)])
+
+
+def errors_by_week(rows: DataFrame, actual: str, forecasts: list[str]) -> DataFrame:
+    """Per ``week_no``, the mean of ``(actual - forecast)^2`` for each of ``forecasts``; all columns are arrays by week.
+
+    Rows are split into weeks only here, so what is joined before has a row per SKU.
+    """
+    weeks = rows.select(F.posexplode(F.arrays_zip(actual, *forecasts)).alias("week_no", "_w"))
+    return weeks.groupBy((F.col("week_no") + 1).alias("week_no")).agg(
+        *[F.avg(F.pow(F.col("_w")[actual] - F.col("_w")[f], 2)).alias(f) for f in forecasts])
 
 
 def squared_error_by_week(pairs: DataFrame, actual: str = "actual", forecast: str = "forecast") -> DataFrame:

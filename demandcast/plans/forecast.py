@@ -100,7 +100,8 @@ class ForecastRun:
     models are written there and read back, which cuts lineage and survives lost
     executors.  Features of an anchor are stored under the state of the
     days and tables that they depend on, so a later run builds only the
-    anchors whose inputs have changed.
+    anchors whose inputs have changed.  ``roles`` names the anchors that the run
+    needs (``train``, ``verify``, ``predict``); they are built together, and no others.
     """
 
     spark: SparkSession
@@ -109,6 +110,7 @@ class ForecastRun:
     work: str | None = None
     strict: bool = False
     inputs: Inputs | None = None
+    roles: tuple[str, ...] = ("train", "verify", "predict")
 
     def __post_init__(self):
         self.work = output_dir(self.spark, "forecast_run", self.work, self.data_dir)
@@ -199,9 +201,9 @@ class ForecastRun:
     def stored_inputs(self, anchors: list[dt.date] | None = None, lead_days: int | None = None) -> DataFrame:
         """What the features of the anchors are made of, and the ``label`` as it was when they were built.
 
-        ``labels_of`` is the state that the label comes from.  Anchors of the calendar are built together.
+        ``labels_of`` is the state that the label comes from.  Anchors of the run's roles are built together.
         """
-        usual = self.calendar.all_anchors()
+        usual = sorted({a for role in self.roles for a in getattr(self.calendar, f"{role}_anchors")().values()})
         wanted = usual if anchors is None else sorted(set(anchors))
         together = usual if {*wanted} <= {*usual} else wanted
         lead = self.calendar.lead_days if lead_days is None else lead_days
@@ -290,14 +292,17 @@ class ForecastRun:
         return evaluate.to_wide(self.predictions(), "forecast")
 
 
-def _run(spark, data_dir, calendar=None, output=None, strict=False) -> ForecastRun:
-    return ForecastRun(spark, data_dir, calendar or ForecastCalendar(), work=output, strict=strict)
+TRAINING, BACKTEST, FORECAST = ("train",), ("train", "verify"), ("train", "predict")
+
+
+def _run(spark, data_dir, calendar=None, output=None, strict=False, roles=(*BACKTEST, "predict")) -> ForecastRun:
+    return ForecastRun(spark, data_dir, calendar or ForecastCalendar(), work=output, strict=strict, roles=roles)
 
 
 def rolling_origin_dataset(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                            output: str | None = None) -> DataFrame:
     """Training examples: each spine SKU's 104 raw features at each train anchor with its label."""
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=TRAINING)
     return run.examples("train").select("week_no", "sku_id", "anchor", "label", "features")
 
 
@@ -313,7 +318,7 @@ def l2_normalized_features(spark: SparkSession, data_dir: str, anchor: dt.date =
 def fit_weekly_models(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                       output: str | None = None) -> DataFrame:
     """Fit the five weekly models; per week: training rows, mean label and training MSE."""
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=TRAINING)
     fitted = model.predict(run.examples("train").drop("features").withColumnRenamed("normalized", "features"),
                            run.models(), clip_negative=False)
     err = F.pow(F.col("label") - F.col("forecast"), 2)
@@ -325,7 +330,7 @@ def fit_weekly_models(spark: SparkSession, data_dir: str, calendar: ForecastCale
 def weekly_model_coefficients(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                               output: str | None = None) -> DataFrame:
     """Per weekly model: intercept, the 104 slopes (named ``<feature>_window_size_<w>``) and the fit's rank."""
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=TRAINING)
     names = F.array(*[F.lit(n) for n in wide_column_names()])
     coefficients = run.models()
     return coefficients.select("week_no", "intercept", "coefficients", names.alias("feature_names"),
@@ -335,7 +340,7 @@ def weekly_model_coefficients(spark: SparkSession, data_dir: str, calendar: Fore
 def predict_sales(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                   output: str | None = None) -> DataFrame:
     """Per output week and spine SKU: model ``k`` at predict anchor ``k``, negatives set to 0."""
-    return _run(spark, data_dir, calendar, output).predictions()
+    return _run(spark, data_dir, calendar, output, roles=FORECAST).predictions()
 
 
 def _backtest_weeks(run: ForecastRun, lead_days: int | None = None, model_week: int | None = None) -> DataFrame:
@@ -349,20 +354,20 @@ def _backtest_weeks(run: ForecastRun, lead_days: int | None = None, model_week:
 def backtest_by_week(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                      output: str | None = None) -> DataFrame:
     """Per output week: spine size, backtest MSE, mean actual and mean forecast at the verify anchor."""
-    weeks = _backtest_weeks(_run(spark, data_dir, calendar, output))
+    weeks = _backtest_weeks(_run(spark, data_dir, calendar, output, roles=BACKTEST))
     return weeks.select(F.col("week_no").cast("int"), "row_count", "mse", "actual_mean", "forecast_mean")
 
 
 def backtest_error(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                    output: str | None = None) -> DataFrame:
     """The backtest's sum over the five output weeks of the mean squared error."""
-    return _backtest_weeks(_run(spark, data_dir, calendar, output)).agg(F.sum("mse").alias("verify_mse"))
+    return _backtest_weeks(_run(spark, data_dir, calendar, output, roles=BACKTEST)).agg(F.sum("mse").alias("verify_mse"))
 
 
 def backtest_reference_mode(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                             output: str | None = None) -> DataFrame:
     """The original backtest: labels at the anchor itself, the last model scoring every week."""
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=BACKTEST)
     weeks = _backtest_weeks(run, lead_days=0, model_week=run.calendar.n_weeks)
     return weeks.agg(F.sum("mse").alias("verify_mse"))
 
@@ -386,7 +391,7 @@ def backtest_without_inputs(spark: SparkSession, data_dir: str, calendar: Foreca
     What is left out counts as 0 in training and verification rows alike, before
     they are scaled.  All 45 models are fitted in one pass over the training rows.
     """
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=BACKTEST)
     masks = _input_masks()
     table = F.broadcast(spark.createDataFrame([(i, name, mask) for i, (name, mask) in enumerate(masks.items())],
                                               "variant int, left_out string, mask array<double>"))
@@ -412,7 +417,7 @@ def backtest_errors_by_sku(spark: SparkSession, data_dir: str, calendar: Forecas
     week gives its backtest MSE; the capped column shows what the envelope
     cap of the final forecast would have done to each backtest forecast.
     """
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=BACKTEST)
     scored = run.scored("verify").select("sku_id", "week_no", "anchor", "label", "forecast")
     envelope = _envelope(run).select("sku_id", "sku_week_mean", "sku_week_std")
     out = scored.join(envelope, "sku_id", "left")
@@ -429,9 +434,13 @@ def _envelope(run: ForecastRun) -> DataFrame:
     return profiles.sku_weekly_envelope(run.sales, run.spine)
 
 
+def _by_week(wide: DataFrame, name: str) -> DataFrame:
+    return wide.select("sku_id", F.array(*evaluate.WEEK_COLUMNS).alias(name))
+
+
 def _mse_sum(forecast: DataFrame, actual: DataFrame, name: str) -> DataFrame:
-    pairs = evaluate.to_long(forecast, "forecast").join(evaluate.to_long(actual, "actual"), ["sku_id", "week_no"])
-    return evaluate.squared_error_by_week(pairs).agg(F.sum("mse").alias(name))
+    pairs = _by_week(forecast, name).join(_by_week(actual, "actual"), "sku_id")
+    return evaluate.errors_by_week(pairs, "actual", [name]).agg(F.sum(name).alias(name))
 
 
 def weekly_forecast(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
@@ -492,7 +501,7 @@ def weekly_forecast_report(spark: SparkSession, data_dir: str, calendar: Forecas
 def capped_weekly_forecast(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                            output: str | None = None) -> DataFrame:
     """The weekly forecast with each week capped at the SKU's envelope mean plus two deviations."""
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=FORECAST)
     return evaluate.cap_wide_forecast(run.forecast_wide(), _envelope(run))
 
 
@@ -526,7 +535,7 @@ def forecast_by_goods(spark: SparkSession, data_dir: str, calendar: ForecastCale
     The catalogue's map gives each SKU its goods; spine SKUs that it lacks
     share one row without a goods id.
     """
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=FORECAST)
     goods = run.inputs.goods_sku_relation.groupBy("sku_id").agg(F.min("goods_id").alias("goods_id"))
     return run.forecast_wide().join(goods, "sku_id", "left").groupBy("goods_id").agg(
         F.count(F.lit(1)).alias("sku_count"), *[F.sum(w).alias(w) for w in evaluate.WEEK_COLUMNS])
@@ -540,7 +549,7 @@ def sku_cap_hits(spark: SparkSession, data_dir: str, calendar: ForecastCalendar
     lowers many SKUs or removes many units points at a model that
     overshoots the SKUs' sales history.
     """
-    run = _run(spark, data_dir, calendar, output)
+    run = _run(spark, data_dir, calendar, output, roles=FORECAST)
     envelope = _envelope(run).select("sku_id", "sku_week_mean", "sku_week_std")
     rows = run.predictions().join(envelope, "sku_id", "left").withColumn(
         "capped", evaluate.capped(F.col("forecast")))
@@ -556,19 +565,13 @@ def sku_cap_hits(spark: SparkSession, data_dir: str, calendar: ForecastCalendar
 def compare_forecast_to_naive(spark: SparkSession, data_dir: str, calendar: ForecastCalendar | None = None,
                               output: str | None = None) -> DataFrame:
     """Per output week: MSE of the model, capped and same-weeks-last-year forecasts against actual units."""
-    run = _run(spark, data_dir, calendar, output)
-    model_fc = run.forecast_wide()
-    capped = evaluate.cap_wide_forecast(model_fc, _envelope(run))
-    naive = weekly_units_wide(run.sales, run.spine, naive_weeks())
-    actual = evaluate.to_long(_target_actuals(run), "actual")
-
-    def by_week(fc: DataFrame, name: str) -> DataFrame:
-        pairs = evaluate.to_long(fc, "forecast").join(actual, ["sku_id", "week_no"])
-        return evaluate.squared_error_by_week(pairs).withColumnRenamed("mse", name)
-
-    out = by_week(model_fc, "mse_model").join(by_week(capped, "mse_capped"), "week_no").join(
-        by_week(naive, "mse_naive"), "week_no")
-    return out.select(F.col("week_no").cast("int"), "mse_model", "mse_capped", "mse_naive")
+    run = _run(spark, data_dir, calendar, output, roles=FORECAST)
+    both = run.forecast_wide().join(_envelope(run), "sku_id", "left").select(
+        "sku_id", F.array(*evaluate.WEEK_COLUMNS).alias("mse_model"),
+        F.array(*[evaluate.capped(F.col(w)) for w in evaluate.WEEK_COLUMNS]).alias("mse_capped"))
+    rows = both.join(_by_week(weekly_units_wide(run.sales, run.spine, naive_weeks()), "mse_naive"), "sku_id").join(
+        _by_week(_target_actuals(run), "actual"), "sku_id")
+    return evaluate.errors_by_week(rows, "actual", ["mse_model", "mse_capped", "mse_naive"])
 
 
 def l2_normalized_features_sql(anchor: dt.date = dt.date(2018, 1, 1)) -> str:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, scale_dir
 from demandcast.operators import model
+from demandcast.operators.calendar import ForecastCalendar
+from demandcast.operators.sales import labels_for_anchors, with_labels
 from demandcast.plans import forecast, profiles
+from demandcast.sources import load_inputs
 
 
 def test_fit_finds_smallest_norm_slopes_of_singular_rows(spark):
@@ -207,3 +210,21 @@ def test_stored_examples_are_read_without_moving_rows(spark, out_dir):
     assert not [plan for plan in plans if "Exchange hashpartitioning" in plan]
     # Sales and traffic are read where they are; no copy of them is kept.
     assert os.listdir(out_dir) == ["features"]
+
+
+def test_models_store_the_features_of_training_anchors_only(spark, out_dir):
+    assert forecast.weekly_model_coefficients(spark, scale_dir("sf0.001"), output=out_dir).count() == 5
+    stored = spark.read.parquet(os.path.join(out_dir, "features")).select("anchor").distinct().collect()
+    assert {str(r["anchor"]) for r in stored} == {str(a) for a in ForecastCalendar().train_anchors().values()}
+
+
+def test_labels_move_once_per_sku(spark):
+    sales = load_inputs(spark, scale_dir("sf0.001")).goodsale
+    spine = sales.select("sku_id").distinct()
+    anchors = ForecastCalendar().all_anchors()
+    labelled = with_labels(spine, sales, anchors, 45)
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sku_id" in plan and "hashpartitioning(anchor" not in plan and "_block" not in plan
+    got = {(r["anchor"], r["sku_id"]): r["units"] or 0 for r in labelled.select("sku_id", F.explode("labels").alias("anchor", "units")).collect()}
+    want = {(r["anchor"], r["sku_id"]): r["goods_num"] for r in labels_for_anchors(sales, spine, anchors, 45).collect()}
+    assert got == want
