@@ -98,10 +98,12 @@ def _sku_bucket_stats(raw_sales: DataFrame, spine: DataFrame, origin: dt.date, n
         "bucket_no", bucket_no(F.col("data_date"), origin))
     n, s = F.col("records"), F.col("goods_num").cast("double")
     variance = F.try_divide(F.greatest(F.col("squares") - s * s / n, F.lit(0.0)), n - 1)
+    # Means and deviations follow from whole numbers, which take less space on the way to the join.
     return sums.groupBy("sku_id", "bucket_no").agg(
-        F.sum("units").alias("goods_num"), F.sum("records").alias("records"), F.sum("squares").alias("squares")).select(
+        F.sum("units").alias("goods_num"), F.sum("records").alias("records"), F.sum("squares").alias("squares")).join(
+        spine.select("sku_id").distinct(), "sku_id").select(
         "sku_id", "bucket_no", (s / n).alias("sku_mean"), F.coalesce(F.sqrt(variance), F.lit(0.0)).alias("sku_std"),
-        "goods_num", "records").join(spine.select("sku_id").distinct(), "sku_id")
+        "goods_num", "records")
 
 
 def _spine_buckets(spine: DataFrame, origin: dt.date, n_buckets: int) -> DataFrame:
